@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions import porter, russian, stopwords
 from marquee.functions.stopwords import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS
@@ -93,7 +94,7 @@ def _analyze_batch(tokens_batch: pd.Series) -> pd.Series:
     return tokens_batch.map(mapping)
 
 
-analyze_udf = F.pandas_udf(_analyze_batch, "string")
+analyze_udf = F.pandas_udf(_analyze_batch, T.StringType())
 
 
 def analyzed(token_df: DataFrame, token_col: str = "token", term_col: str = "term") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import changes as C
+from marquee.plans.reference_sql import CATALOG_CTES, FEED_ROWS_CTES
 from marquee.sources.catalog import read_catalog, read_table
 from marquee.sources.state import EPOCH, FEEDS, FEEDS_BY_COLLECTION, read_cursors
 
@@ -129,3 +130,61 @@ def feed_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
             "lag_seconds"
         ),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EPOCH_SQL = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"
+
+CHANGED_FILMS_SQL = CATALOG_CTES + f"SELECT id, modified AS changed_at FROM f WHERE modified >= {_EPOCH_SQL}"
+CHANGED_GENRES_SQL = CATALOG_CTES + f"SELECT id, modified AS changed_at FROM g WHERE modified >= {_EPOCH_SQL}"
+CHANGED_PERSONS_SQL = CATALOG_CTES + f"SELECT id, modified AS changed_at FROM p WHERE modified >= {_EPOCH_SQL}"
+
+FILMS_BY_GENRE_CHANGE_SQL = CATALOG_CTES + f"""
+SELECT gfw.film_id AS id, min(g.modified) AS changed_at
+  FROM g JOIN gfw ON gfw.genre_id = g.id WHERE g.modified >= {_EPOCH_SQL} GROUP BY gfw.film_id"""
+
+FILMS_BY_PERSON_CHANGE_SQL = CATALOG_CTES + f"""
+SELECT pfw.film_id AS id, min(p.modified) AS changed_at
+  FROM p JOIN pfw ON pfw.person_id = p.id WHERE p.modified >= {_EPOCH_SQL} GROUP BY pfw.film_id"""
+
+GENRES_BY_FILM_CHANGE_SQL = CATALOG_CTES + f"""
+SELECT gfw.genre_id AS id, min(f.modified) AS changed_at
+  FROM f JOIN gfw ON gfw.film_id = f.id WHERE f.modified >= {_EPOCH_SQL} GROUP BY gfw.genre_id"""
+
+PERSONS_BY_FILM_CHANGE_SQL = CATALOG_CTES + f"""
+SELECT pfw.person_id AS id, min(f.modified) AS changed_at
+  FROM f JOIN pfw ON pfw.film_id = f.id WHERE f.modified >= {_EPOCH_SQL} GROUP BY pfw.person_id"""
+
+
+def _affected_sql(feeds: list[str]) -> str:
+    names = ", ".join(f"'{f}'" for f in feeds)
+    return CATALOG_CTES + FEED_ROWS_CTES + f"""
+SELECT id, min(changed_at) AS changed_at, CAST(count(*) AS INTEGER) AS n_feeds
+  FROM feed_rows WHERE feed IN ({names}) GROUP BY id"""
+
+
+AFFECTED_MOVIE_IDS_SQL = _affected_sql(FEEDS_BY_COLLECTION["movies"])
+AFFECTED_GENRE_IDS_SQL = _affected_sql(FEEDS_BY_COLLECTION["genres"])
+AFFECTED_PERSON_IDS_SQL = _affected_sql(FEEDS_BY_COLLECTION["persons"])
+
+CHANGE_FANOUT_SQL = CATALOG_CTES + FEED_ROWS_CTES + """
+SELECT 'genre' AS entity, g.id, g.modified,
+       (SELECT count(DISTINCT film_id) FROM gfw WHERE gfw.genre_id = g.id) AS n_films
+  FROM g, cur WHERE cur.feed = 'movie_genre_since' AND g.modified >= cur.since
+UNION ALL
+SELECT 'person', p.id, p.modified,
+       (SELECT count(DISTINCT film_id) FROM pfw WHERE pfw.person_id = p.id)
+  FROM p, cur WHERE cur.feed = 'movie_person_work_since' AND p.modified >= cur.since"""
+
+REBUILD_SIZE_ESTIMATE_SQL = CATALOG_CTES + FEED_ROWS_CTES + """
+SELECT c.collection, CAST(count(DISTINCT r.id) AS DOUBLE) AS estimate
+  FROM (VALUES ('movies', 'movie'), ('genres', 'genre'), ('persons', 'person')) c(collection, prefix)
+  LEFT JOIN feed_rows r ON starts_with(r.feed, c.prefix || '_')
+ GROUP BY c.collection"""
+
+FEED_BACKLOG_SQL = CATALOG_CTES + FEED_ROWS_CTES + """
+SELECT cur.feed, coalesce(s.n_rows, 0) AS n_rows, s.oldest, s.newest,
+       CAST(floor((epoch_us(s.newest) - epoch_us(cur.since)) / 1000000) AS BIGINT) AS lag_seconds
+  FROM cur LEFT JOIN (SELECT feed, count(*) AS n_rows, min(changed_at) AS oldest, max(changed_at) AS newest
+                        FROM feed_rows GROUP BY feed) s ON s.feed = cur.feed"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import documents as D
+from marquee.plans.reference_sql import CATALOG_CTES, FILM_LISTS_CTES
 from marquee.sources.catalog import Catalog, read_catalog
 
 
@@ -118,3 +119,49 @@ def film_field_defaults_from(spark: SparkSession, base_dir: str, films: DataFram
     cat = read_catalog(spark, base_dir).with_films(films)
     return D.movie_documents(cat).select("id", "imdb_rating", "title", "description")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FILM_LISTS = CATALOG_CTES + FILM_LISTS_CTES
+
+FILM_CREDIT_SETS_SQL = _FILM_LISTS + "SELECT id, persons FROM fl"
+FILM_GENRE_SETS_SQL = _FILM_LISTS + "SELECT id, genres FROM fl"
+FILM_GENRE_NAMES_SQL = _FILM_LISTS + "SELECT id, genre FROM fl"
+ROLE_NAME_LISTS_SQL = _FILM_LISTS + "SELECT id, director, actors_names, writers_names FROM docs"
+ROLE_OBJECT_LISTS_SQL = _FILM_LISTS + "SELECT id, actors, writers FROM docs"
+MOVIE_DOCUMENTS_SQL = _FILM_LISTS + """
+SELECT id, imdb_rating, genre, genres, title, description, director, actors_names, writers_names, actors, writers
+  FROM docs"""
+GENRE_FILM_LOOKUP_SQL = _FILM_LISTS + "SELECT id, title FROM docs WHERE list_contains(genre, 'Drama')"
+DOCUMENTS_IN_MODIFIED_ORDER_SQL = _FILM_LISTS + """
+SELECT id, modified, row_number() OVER (ORDER BY modified NULLS LAST, id) AS position FROM docs"""
+TITLES_SORTED_SQL = _FILM_LISTS + "SELECT id, title, row_number() OVER (ORDER BY title, id) AS position FROM docs"
+
+GENRE_DOCUMENTS_SQL = CATALOG_CTES + """
+SELECT g.id, g.name, g.description, coalesce(l.film_ids, []) AS film_ids
+  FROM g LEFT JOIN (SELECT genre_id, list(film_id ORDER BY film_id) AS film_ids
+                      FROM (SELECT DISTINCT genre_id, film_id FROM gfw) GROUP BY genre_id) l ON l.genre_id = g.id
+ WHERE g.name IS NOT NULL"""
+
+PERSON_DOCUMENTS_SQL = CATALOG_CTES + """
+SELECT p.id, p.full_name AS name, coalesce(r.role, []) AS role, coalesce(fi.film_ids, []) AS film_ids
+  FROM p
+  LEFT JOIN (SELECT person_id, list(role ORDER BY role) AS role
+               FROM (SELECT DISTINCT person_id, role FROM pfw WHERE role IS NOT NULL) GROUP BY person_id) r
+         ON r.person_id = p.id
+  LEFT JOIN (SELECT person_id, list(film_id ORDER BY film_id) AS film_ids
+               FROM (SELECT DISTINCT person_id, film_id FROM pfw) GROUP BY person_id) fi ON fi.person_id = p.id
+ WHERE p.full_name IS NOT NULL
+   AND p.id NOT IN (SELECT person_id FROM pfw WHERE role IS NULL)"""
+
+PERSON_FILMOGRAPHY_SQL = CATALOG_CTES + """
+SELECT DISTINCT c.person_id, c.film_id, c.role, p.full_name AS person_name, f.title
+  FROM pfw c JOIN p ON p.id = c.person_id JOIN f ON f.id = c.film_id"""
+
+NAMESAKE_CREDITS_SQL = CATALOG_CTES + """
+SELECT c.film_id, c.role, p.full_name, count(*) AS n_persons, list(c.person_id ORDER BY c.person_id) AS person_ids
+  FROM (SELECT DISTINCT film_id, person_id, role FROM pfw) c
+  JOIN p ON p.id = c.person_id JOIN f ON f.id = c.film_id
+ WHERE p.full_name IS NOT NULL
+ GROUP BY c.film_id, c.role, p.full_name HAVING count(*) >= 2"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.ids import is_canonical_uuid
 from marquee.operators import documents as D
 from marquee.operators.links import all_links, link_counts
+from marquee.plans.reference_sql import CATALOG_CTES
 from marquee.sources.catalog import Catalog, read_catalog
 
 
@@ -122,3 +123,84 @@ def unlinked_entities(spark: SparkSession, base_dir: str) -> DataFrame:
         cat.genre_links.select(F.col("genre_id").alias("id")), "id", "left_anti"
     ).select(F.lit("genre").alias("entity"), "id", F.lit("films").alias("missing"))
     return no_credits.unionByName(no_genres).unionByName(lonely_persons).unionByName(lonely_genres)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_UUID_RE = "'^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$'"
+_KNOWN = "('actor', 'writer', 'director')"
+_LINKS = CATALOG_CTES + """,
+links AS (SELECT 'credit' AS link_type, film_id AS film_work_id, person_id AS other_id, role FROM pfw
+          UNION ALL
+          SELECT 'genre', film_id, genre_id, CAST(NULL AS VARCHAR) FROM gfw)
+"""
+
+NORMALIZED_LINK_IDS_SQL = _LINKS + f"""
+SELECT link_type, film_work_id, other_id, role, count(*) AS n_rows,
+       coalesce(regexp_matches(film_work_id, {_UUID_RE}) AND regexp_matches(other_id, {_UUID_RE}), false) AS ids_valid
+  FROM links GROUP BY link_type, film_work_id, other_id, role"""
+
+DUPLICATE_LINKS_SQL = _LINKS + """
+SELECT link_type, film_work_id, other_id, role, count(*) AS n_rows
+  FROM links GROUP BY link_type, film_work_id, other_id, role HAVING count(*) >= 2"""
+
+ORPHAN_LINKS_SQL = _LINKS + """
+SELECT link_type, film_work_id, other_id, role,
+       CASE WHEN NOT fe AND NOT oe THEN 'both' WHEN NOT fe THEN 'film' ELSE 'other' END AS missing
+  FROM (SELECT DISTINCT link_type, film_work_id, other_id, role,
+               film_work_id IN (SELECT id FROM f) AS fe,
+               CASE WHEN link_type = 'credit' THEN other_id IN (SELECT id FROM p)
+                    ELSE other_id IN (SELECT id FROM g) END AS oe
+          FROM links)
+ WHERE NOT fe OR NOT oe"""
+
+REJECTED_FILMS_SQL = CATALOG_CTES + f"""
+SELECT film_id AS id, list(role ORDER BY role NULLS FIRST) AS bad_roles
+  FROM (SELECT DISTINCT film_id, role FROM pfw
+         WHERE person_id IN (SELECT id FROM p) AND (role IS NULL OR role NOT IN {_KNOWN}))
+ WHERE film_id IN (SELECT id FROM f)
+ GROUP BY film_id"""
+
+UNKNOWN_ROLES_SQL = CATALOG_CTES + f"""
+SELECT role, count(*) AS n_rows, count(DISTINCT film_id) AS n_films
+  FROM pfw WHERE role IS NULL OR role NOT IN {_KNOWN} GROUP BY role"""
+
+REJECTED_PERSONS_SQL = CATALOG_CTES + """,
+null_role AS (SELECT DISTINCT person_id AS id FROM pfw WHERE role IS NULL)
+SELECT p.id, list_filter([CASE WHEN p.full_name IS NULL THEN 'null_name' END,
+                          CASE WHEN n.id IS NOT NULL THEN 'null_role' END], lambda x: x IS NOT NULL) AS reasons
+  FROM p LEFT JOIN null_role n ON n.id = p.id
+ WHERE p.full_name IS NULL OR n.id IS NOT NULL"""
+
+QUARANTINED_ROWS_SQL = CATALOG_CTES + f""",
+film_bad AS (SELECT DISTINCT film_id AS id FROM pfw
+              WHERE person_id IN (SELECT id FROM p) AND (role IS NULL OR role NOT IN {_KNOWN})),
+null_role AS (SELECT DISTINCT person_id AS id FROM pfw WHERE role IS NULL),
+rows_ AS (
+  SELECT 'movies' AS collection, f.id,
+         list_filter([CASE WHEN NOT coalesce(regexp_matches(f.id, {_UUID_RE}), false) THEN 'bad_id' END,
+                      CASE WHEN fb.id IS NOT NULL THEN 'bad_role' END], lambda x: x IS NOT NULL) AS reasons
+    FROM f LEFT JOIN film_bad fb ON fb.id = f.id
+  UNION ALL
+  SELECT 'persons', p.id,
+         list_filter([CASE WHEN NOT coalesce(regexp_matches(p.id, {_UUID_RE}), false) THEN 'bad_id' END,
+                      CASE WHEN p.full_name IS NULL THEN 'null_name' END,
+                      CASE WHEN n.id IS NOT NULL THEN 'null_role' END], lambda x: x IS NOT NULL)
+    FROM p LEFT JOIN null_role n ON n.id = p.id
+  UNION ALL
+  SELECT 'genres', g.id,
+         list_filter([CASE WHEN NOT coalesce(regexp_matches(g.id, {_UUID_RE}), false) THEN 'bad_id' END,
+                      CASE WHEN g.name IS NULL THEN 'null_name' END], lambda x: x IS NOT NULL)
+    FROM g
+)
+SELECT collection, id, reasons FROM rows_ WHERE len(reasons) > 0"""
+
+UNLINKED_ENTITIES_SQL = CATALOG_CTES + """
+SELECT 'film' AS entity, id, 'credits' AS missing FROM f
+ WHERE id NOT IN (SELECT film_id FROM pfw WHERE person_id IN (SELECT id FROM p))
+UNION ALL
+SELECT 'film', id, 'genres' FROM f WHERE id NOT IN (SELECT film_id FROM gfw WHERE genre_id IN (SELECT id FROM g))
+UNION ALL
+SELECT 'person', id, 'films' FROM p WHERE id NOT IN (SELECT person_id FROM pfw)
+UNION ALL
+SELECT 'genre', id, 'films' FROM g WHERE id NOT IN (SELECT genre_id FROM gfw)"""

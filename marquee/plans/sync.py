@@ -28,6 +28,7 @@ from marquee.operators.batching import batch_plan, watermarks
 from marquee.operators.builds import build
 from marquee.operators.changes import tagged_feeds
 from marquee.operators.export import canonical_json
+from marquee.plans.reference_sql import CATALOG_CTES, CURSOR_CTES, FEED_ROWS_CTES
 from marquee.schemas import DOCUMENT_SCHEMAS
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import new_workspace
@@ -296,3 +297,27 @@ def sync_replay_idempotence(spark: SparkSession, base_dir: str, store_dir: str |
         )
         out = df if out is None else out.unionByName(df)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SYNC_CURSOR_READ_SQL = CATALOG_CTES + CURSOR_CTES + """
+SELECT cur.feed, cur.since, CASE WHEN s.state_value IS NULL THEN 'default' ELSE 'saved' END AS origin
+  FROM cur LEFT JOIN sync_state s ON s.state_key = cur.feed"""
+
+_RANKED = CATALOG_CTES + FEED_ROWS_CTES + """,
+ranked AS (SELECT feed, id, changed_at,
+                  row_number() OVER (PARTITION BY feed ORDER BY changed_at, id) AS rn,
+                  count(*) OVER (PARTITION BY feed) AS n
+             FROM feed_rows)
+"""
+
+FEED_BATCH_PLAN_SQL = _RANKED + """
+SELECT feed, CAST((rn - 1) // 100 AS BIGINT) AS batch_no, list(id ORDER BY rn) AS ids,
+       min(changed_at) AS first_changed_at, CAST(count(*) AS INTEGER) AS n_ids
+  FROM ranked GROUP BY feed, (rn - 1) // 100"""
+
+FEED_WATERMARKS_SQL = _RANKED + """
+SELECT cur.feed, cur.since AS old_since, coalesce(m.n, 0) AS n_rows, coalesce(m.changed_at, cur.since) AS new_since
+  FROM cur LEFT JOIN (SELECT feed, n, changed_at FROM ranked WHERE rn = 100 * ((n - 1) // 100) + 1) m
+    ON m.feed = cur.feed"""

@@ -9,6 +9,7 @@ from marquee.functions.analysis import analyze_text, analyzed, token_rows, witho
 from marquee.operators import documents as D
 from marquee.operators.builds import full_build_docs
 from marquee.operators.terms import term_rows, term_table
+from marquee.functions.stopwords import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS
 from marquee.sources.catalog import read_catalog, read_table
 
 
@@ -108,3 +109,23 @@ def ru_en_analysis_parity(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TEXT_TOKENS_SQL = r"""
+WITH t AS (
+  SELECT lower(trim(id)) AS id, 'title' AS field, regexp_extract_all(lower(title), '[\p{L}\p{Nd}\p{M}]+(?:[''’.][\p{L}\p{Nd}\p{M}]+)*') AS toks FROM film_work
+  UNION ALL
+  SELECT lower(trim(id)), 'description', regexp_extract_all(lower(description), '[\p{L}\p{Nd}\p{M}]+(?:[''’.][\p{L}\p{Nd}\p{M}]+)*') FROM film_work
+),
+tokens AS (
+  SELECT id, field, CAST(i - 1 AS INTEGER) AS position, toks[i] AS token
+    FROM (SELECT id, field, toks, unnest(range(1, len(toks) + 1)) AS i FROM t WHERE toks IS NOT NULL)
+)
+"""
+
+_STOP_LIST = ", ".join("'" + w + "'" for w in ENGLISH_STOP_WORDS + RUSSIAN_STOP_WORDS)
+
+TEXT_TOKENS_ONLY_SQL = TEXT_TOKENS_SQL + "SELECT id, field, position, token FROM tokens"
+STOP_FILTERED_TOKENS_SQL = TEXT_TOKENS_SQL + f"SELECT id, field, position, token FROM tokens WHERE token NOT IN ({_STOP_LIST})"
