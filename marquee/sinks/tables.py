@@ -117,3 +117,8 @@ class VersionedTable:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(self.version_path(nxt))
         return nxt
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
