@@ -57,3 +57,16 @@ def format_cursor_text(ts: Column) -> Column:
         F.when(fraction == F.lit("000000"), F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
         F.lit("+00:00"),
     )
+
+
+# Further text forms accepted in source timestamp columns, read as UTC wall-clock time.
+NAMED_MONTH_PATTERNS = ["MMMM d, yyyy HH:mm:ss", "MMMM d, yyyy"]
+
+
+def to_instant(col: Column) -> Column:
+    """A timestamp column from timestamp text in any accepted cursor form or a named-month date.
+
+    Null when no form matches; a column that is already a timestamp is left to the caller.
+    """
+    named = [F.from_utc_timestamp(F.try_to_timestamp(F.trim(col), F.lit(p)), F.current_timezone()) for p in NAMED_MONTH_PATTERNS]
+    return F.coalesce(parse_cursor_text(col), *named)

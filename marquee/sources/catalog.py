@@ -13,9 +13,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.functions.ids import norm_id
+from marquee.functions.times import to_instant
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -49,20 +51,40 @@ class Catalog:
         return replace(self, films=normalize_films(films))
 
 
+def _timestamps(df: DataFrame, names: list[str]) -> DataFrame:
+    """Parse timestamp columns that arrive as text; an absent one is null (never selected by a feed)."""
+    for name in names:
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast("timestamp"))
+        elif isinstance(df.schema[name].dataType, T.StringType):
+            df = df.withColumn(name, to_instant(F.col(name)))
+    return df
+
+
+def _require(df: DataFrame, table: str, names: list[str]) -> None:
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"{table} extract lacks required columns {missing}")
+
+
 def normalize_films(films: DataFrame) -> DataFrame:
-    """Normalize a film extract; an omitted ``rating`` column takes its default 0.0.
+    """Normalize a film extract.
 
-    A column that is present but null stays null: only omitted fields get
-    defaults.
+    Omitted fields take their defaults: ``created`` and ``modified`` the current
+    time, ``rating`` 0.0, ``id`` a random UUID. A column that is present but
+    null stays null: only omitted fields get defaults.
     """
-    if "rating" not in films.columns:
-        films = films.withColumn("rating", F.lit(0.0).cast("double"))
-    for name in ("title", "description", "type"):
-        if name not in films.columns:
-            films = films.withColumn(name, F.lit(None).cast("string"))
-    for name in ("created", "modified"):
+    _require(films, "film_work", ["title", "description", "type"])
+    defaults = {
+        "id": F.expr("uuid()"),
+        "rating": F.lit(0.0).cast("double"),
+        "created": F.current_timestamp(),
+        "modified": F.current_timestamp(),
+    }
+    for name, value in defaults.items():
         if name not in films.columns:
-            films = films.withColumn(name, F.lit(None).cast("timestamp"))
+            films = films.withColumn(name, value)
+    films = _timestamps(films, ["created", "modified"])
     return films.select(
         norm_id("id").alias("id"),
         "title",
@@ -75,10 +97,17 @@ def normalize_films(films: DataFrame) -> DataFrame:
 
 
 def normalize_persons(persons: DataFrame) -> DataFrame:
+    _require(persons, "person", ["id", "full_name"])
+    persons = _timestamps(persons, ["modified"])
     return persons.select(norm_id("id").alias("id"), "full_name", "modified")
 
 
 def normalize_genres(genres: DataFrame) -> DataFrame:
+    """Normalize a genre extract; an omitted ``description`` defaults to ''."""
+    _require(genres, "genre", ["id", "name"])
+    if "description" not in genres.columns:
+        genres = genres.withColumn("description", F.lit(""))
+    genres = _timestamps(genres, ["modified"])
     return genres.select(norm_id("id").alias("id"), "name", "description", "modified")
 
 

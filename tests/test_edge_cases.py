@@ -169,3 +169,19 @@ def test_term_tables_follow_the_declared_order(spark, catalog):
     assert terms[(F1, "description", "keeper'")] == 1
     assert terms[(F1, "actors.name", "hamil")] == 1
     assert (F1, "description", "a") not in terms
+
+
+def test_timestamp_text_and_omitted_fields(spark):
+    from marquee.sources.catalog import normalize_films, normalize_genres
+
+    # Made-up extract rows: timestamps as text, in the forms a text-based export produces.
+    raw = spark.createDataFrame(
+        [(F1, "t", "d", "movie", "2021-06-16 20:14:09.313086+00", "June 16, 2021")],
+        "id string, title string, description string, type string, created string, modified string",
+    )
+    row = normalize_films(raw).collect()[0]
+    assert row["rating"] == 0.0
+    assert str(row["created"]) == "2021-06-16 20:14:09.313086"
+    assert str(row["modified"]) == "2021-06-16 00:00:00"
+    g = normalize_genres(spark.createDataFrame([(G1, "n")], "id string, name string")).collect()[0]
+    assert g["description"] == ""
