@@ -126,19 +126,6 @@ def sync_state_update(spark: SparkSession, base_dir: str, store_dir: str | None
 # ---------------------------------------------------------------- passes
 
 
-def upsert(before: DataFrame, new: DataFrame, delete_ids: DataFrame | None = None) -> DataFrame:
-    """Keyed upsert: a new document wholly replaces the old one with its id; nothing else changes.
-
-    ``delete_ids`` (``doc_id``) removes documents that no longer qualify.
-    """
-    kept = before.join(new.select("doc_id"), "doc_id", "left_anti")
-    if delete_ids is not None:
-        kept = kept.join(delete_ids.select("doc_id"), "doc_id", "left_anti")
-    return kept.select("index_name", "doc_id", "document", "written_by").unionByName(
-        new.select("index_name", "doc_id", "document", "written_by")
-    )
-
-
 def run_pass(
     spark: SparkSession,
     cat: Catalog,
@@ -166,10 +153,10 @@ def run_pass(
         b = build(cat, collection, ids)
         new_rows = b.index_rows().withColumn("written_by", F.lit(pass_id))
         if full:
-            before = spark.createDataFrame([], "index_name string, doc_id string, document string, written_by string")
+            store.index_table(collection).replace_all(new_rows)
         else:
-            before = store.read_index(collection)
-        store.index_table(collection).write(upsert(before, new_rows))
+            store.ensure_index(collection)
+            store.index_table(collection).upsert(new_rows)
         store.quarantine_table(collection).write(b.rejected.withColumn("written_by", F.lit(pass_id)))
         b.release()
         if stop_after == f"{collection}.index":
@@ -282,11 +269,11 @@ def sync_replay_idempotence(spark: SparkSession, base_dir: str, store_dir: str |
     store = _store(spark, base_dir, store_dir, "replay")
     cat = read_catalog(spark, base_dir)
     run_pass(spark, cat, store)
-    before = {c: store.index_table(c).latest_version() for c in COLLECTIONS}
+    before = {c: store.index_table(c).latest_commit() for c in COLLECTIONS}
     second = run_pass(spark, cat, store)
     out = None
     for c in COLLECTIONS:
-        old_df = spark.read.parquet(store.index_table(c).version_path(before[c])).select(
+        old_df = store.index_table(c).read(as_of=before[c]).select(
             "doc_id", canonical_json(F.col("document"), c).alias("_old")
         )
         new_df = store.index_table(c).read().where(F.col("written_by") == F.lit(second.pass_id))

@@ -2,7 +2,7 @@
 
 Layout under one root folder::
 
-    index/<collection>/v=N     index_name, doc_id, document, written_by
+    index/<collection>/commit=N  index_name, doc_id, document, written_by, deleted (merge on read)
     state/v=N                  state_key, state_value, saved_at
     quarantine/<collection>/v=N collection, id, reasons, written_by
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sinks.keyed import KeyedTable
 from marquee.sinks.tables import VersionedTable
 from marquee.sources.index_log import current_index
 
@@ -36,8 +37,8 @@ class SyncStore:
         self.initial_log = initial_log
         self.initial_state = initial_state
 
-    def index_table(self, collection: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/index/{collection}")
+    def index_table(self, collection: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/index/{collection}")
 
     def state_table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/state")
@@ -55,6 +56,12 @@ class SyncStore:
             return cur.select("index_name", "doc_id", "document", F.lit(None).cast("string").alias("written_by"))
         return self.spark.createDataFrame([], INDEX_ROW_DDL)
 
+    def ensure_index(self, collection: str) -> None:
+        """Import the index the log leaves as the first (base) commit of an empty index table."""
+        table = self.index_table(collection)
+        if not table.exists() and self.initial_log is not None:
+            table.replace_all(self.read_index(collection))
+
     def read_state(self) -> DataFrame | None:
         """The saved cursors as ``state_key, state_value`` (None when nothing was ever saved)."""
         table = self.state_table()

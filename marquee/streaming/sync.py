@@ -31,7 +31,6 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee import schemas
 from marquee.operators.builds import build, restrict
 from marquee.operators.changes import tagged_feeds
-from marquee.plans.sync import upsert
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import is_file, new_workspace, path_exists
 from marquee.sources.catalog import Catalog, catalog_from_frames, table_path
@@ -106,9 +105,8 @@ class StreamingCatalogSync:
         selected = tagged_feeds(part, FEEDS_BY_COLLECTION[collection], epoch_cursors()).select("id").distinct()
         b = build(cat, collection, selected)
         new_rows = b.index_rows().withColumn("written_by", F.lit(f"batch-{epoch_id}"))
-        before = self.store.read_index(collection)
         gone = ids.select(F.col("id").alias("doc_id")).join(new_rows.select("doc_id"), "doc_id", "left_anti")
-        self.store.index_table(collection).write(upsert(before, new_rows, delete_ids=gone))
+        self.store.index_table(collection).upsert(new_rows, delete_ids=gone, index_name=collection)
         self.store.quarantine_table(collection).write(b.rejected.withColumn("written_by", F.lit(f"batch-{epoch_id}")))
         b.release()
         ids.unpersist()
