@@ -52,10 +52,15 @@ def genre_memberships(cat: Catalog) -> DataFrame:
 
 def credit_sets(cat: Catalog) -> DataFrame:
     """Per film with credits: ``film_id, persons`` (sorted id, name, role structs) and
-    ``bad_roles`` (distinct roles outside the three known ones, null first)."""
-    c = credits(cat)
+    ``bad_roles`` (distinct roles outside the three known ones, null first).
+
+    Raw link rows join persons directly and ``collect_set`` removes repeats,
+    map-side first, so no separate de-duplication shuffle is needed.
+    """
+    persons = cat.persons.select(F.col("id").alias("person_id"), F.col("full_name").alias("name"))
+    c = cat.credit_links.join(persons, "person_id", "inner")
     return c.groupBy("film_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("person_id").alias("id"), "name", "role"))).alias("persons"),
+        F.sort_array(F.collect_set(F.struct(F.col("person_id").alias("id"), "name", "role"))).alias("persons"),
         F.sort_array(
             F.collect_set(F.when(~is_known_role(F.col("role")), F.struct(F.col("role").alias("role"))))
         ).alias("bad_roles"),
@@ -65,9 +70,10 @@ def credit_sets(cat: Catalog) -> DataFrame:
 def genre_sets(cat: Catalog) -> DataFrame:
     """Per film with genres: ``film_id, genres`` (sorted id/name structs) and ``genre``
     (distinct names, sorted)."""
-    g = genre_memberships(cat)
+    genres = cat.genres.select(F.col("id").alias("genre_id"), "name")
+    g = cat.genre_links.join(genres, "genre_id", "inner")
     return g.groupBy("film_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("genre_id").alias("id"), "name"))).alias("genres"),
+        F.sort_array(F.collect_set(F.struct(F.col("genre_id").alias("id"), "name"))).alias("genres"),
         F.sort_array(F.collect_set("name")).alias("genre"),
     )
 

@@ -13,6 +13,7 @@ epoch cursors (a first load).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,13 @@ class SyncStore:
         self.root = root.rstrip("/")
         self.initial_log = initial_log
         self.initial_state = initial_state
+        self._log_index: DataFrame | None = None
+
+    def log_index(self) -> DataFrame:
+        """The current index the log leaves, computed once per store and kept for all collections."""
+        if self._log_index is None:
+            self._log_index = current_index(self.initial_log).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._log_index
 
     def index_table(self, collection: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/index/{collection}")
@@ -52,7 +60,7 @@ class SyncStore:
         if table.exists():
             return table.read()
         if self.initial_log is not None:
-            cur = current_index(self.initial_log).where(F.col("index_name") == F.lit(collection))
+            cur = self.log_index().where(F.col("index_name") == F.lit(collection))
             return cur.select("index_name", "doc_id", "document", F.lit(None).cast("string").alias("written_by"))
         return self.spark.createDataFrame([], INDEX_ROW_DDL)
 
