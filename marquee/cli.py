@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--store", required=True, help="folder of the sync store (shared storage)")
     parser.add_argument("--collections", nargs="*", default=COLLECTIONS, choices=COLLECTIONS)
     parser.add_argument("--full", action="store_true", help="first load: epoch cursors, empty indexes")
+    parser.add_argument("--compact", action="store_true", help="after the pass, fold each index's commits into a base")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("marquee-sync").getOrCreate()
@@ -34,6 +35,9 @@ def main(argv: list[str] | None = None) -> None:
             initial[key] = read_table(spark, args.base_dir, name)
     store = SyncStore(spark, args.store, **initial)
     result = run_pass(spark, read_catalog(spark, args.base_dir), store, args.collections, full=args.full)
+    if args.compact:
+        for collection in args.collections:
+            store.index_table(collection).compact()
     print(f"pass {result.pass_id} done for {', '.join(args.collections)}")
 
 

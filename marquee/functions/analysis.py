@@ -76,8 +76,7 @@ def strip_possessive(token: str) -> str:
     return token
 
 
-def analyze_token(token: str) -> str | None:
-    """Term of one lower-cased token after the stop filter, or None when dropped."""
+def _analyze(token: str) -> str | None:
     if token in _ENGLISH_STOP:
         return None
     t = strip_possessive(porter.stem(token))
@@ -87,6 +86,23 @@ def analyze_token(token: str) -> str | None:
     return t or None
 
 
+# Terms already computed in this Python worker; a vocabulary grows slowly, so
+# nearly every token after the first batches is a lookup. Bounded in size.
+_TERMS: dict[str, str | None] = {}
+_TERMS_LIMIT = 1 << 20
+
+
+def analyze_token(token: str) -> str | None:
+    """Term of one lower-cased token after the stop filter, or None when dropped."""
+    try:
+        return _TERMS[token]
+    except KeyError:
+        if len(_TERMS) >= _TERMS_LIMIT:
+            _TERMS.clear()
+        term = _TERMS[token] = _analyze(token)
+        return term
+
+
 def _analyze_batch(tokens_batch: pd.Series) -> pd.Series:
     """Analyze a batch of tokens; each distinct token is stemmed once."""
     uniques = tokens_batch.dropna().unique()
