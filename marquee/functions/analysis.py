@@ -110,7 +110,9 @@ def _analyze_batch(tokens_batch: pd.Series) -> pd.Series:
     return tokens_batch.map(mapping)
 
 
-analyze_udf = F.pandas_udf(_analyze_batch, T.StringType())
+# Marked non-deterministic only so that the optimizer evaluates it once: a
+# filter on its result would otherwise re-run it beside the projection.
+analyze_udf = F.pandas_udf(_analyze_batch, T.StringType()).asNondeterministic()
 
 
 def analyzed(token_df: DataFrame, token_col: str = "token", term_col: str = "term") -> DataFrame:
