@@ -14,9 +14,16 @@ from marquee.schemas import ALLOWED_FIELDS, NESTED_ALLOWED_FIELDS
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as one JSON object (never null)."""
-    trimmed = F.trim(body)
-    return F.coalesce(F.json_object_keys(body).isNotNull() & trimmed.endswith("}"), F.lit(False))
+    """True when the text parses as one JSON object (never null).
+
+    ``json_object_keys`` finds the object; the strict ``try_parse_json`` also
+    rejects what it tolerates (single-quoted names), except repeated keys,
+    which are valid JSON and which the strict parser refuses.
+    """
+    keys = F.json_object_keys(body)
+    strict = F.try_parse_json(body).isNotNull()
+    repeated = F.size(keys) != F.size(F.array_distinct(keys))
+    return F.coalesce(keys.isNotNull() & (strict | repeated) & F.trim(body).endswith("}"), F.lit(False))
 
 
 def _allowed_top_level(index_name: Column) -> Column:
