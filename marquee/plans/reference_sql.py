@@ -99,3 +99,38 @@ docs AS (
     FROM fl WHERE valid
 )
 """
+
+# Ids a first load selects, per collection: feeds from the epoch over existing entities.
+FULL_BUILD_SELECTION_CTES = """,
+sel_movies AS (
+  SELECT id FROM f WHERE modified IS NOT NULL
+  UNION SELECT gfw.film_id FROM gfw JOIN g ON g.id = gfw.genre_id WHERE g.modified IS NOT NULL
+  UNION SELECT pfw.film_id FROM pfw JOIN p ON p.id = pfw.person_id WHERE p.modified IS NOT NULL
+),
+sel_genres AS (
+  SELECT id FROM g WHERE modified IS NOT NULL
+  UNION SELECT gfw.genre_id FROM gfw JOIN f ON f.id = gfw.film_id WHERE f.modified IS NOT NULL
+),
+sel_persons AS (
+  SELECT id FROM p WHERE modified IS NOT NULL
+  UNION SELECT pfw.person_id FROM pfw JOIN f ON f.id = pfw.film_id WHERE f.modified IS NOT NULL
+),
+genre_docs AS (
+  SELECT g.id, g.name, g.description, coalesce(l.film_ids, []) AS film_ids
+    FROM g LEFT JOIN (SELECT genre_id, list(film_id ORDER BY film_id) AS film_ids
+                        FROM (SELECT DISTINCT genre_id, film_id FROM gfw) GROUP BY genre_id) l ON l.genre_id = g.id
+   WHERE g.name IS NOT NULL AND g.id IN (SELECT id FROM sel_genres)
+),
+person_docs AS (
+  SELECT p.id, p.full_name AS name, coalesce(r.role, []) AS role, coalesce(fi.film_ids, []) AS film_ids
+    FROM p
+    LEFT JOIN (SELECT person_id, list(role ORDER BY role) AS role
+                 FROM (SELECT DISTINCT person_id, role FROM pfw WHERE role IS NOT NULL) GROUP BY person_id) r
+           ON r.person_id = p.id
+    LEFT JOIN (SELECT person_id, list(film_id ORDER BY film_id) AS film_ids
+                 FROM (SELECT DISTINCT person_id, film_id FROM pfw) GROUP BY person_id) fi ON fi.person_id = p.id
+   WHERE p.full_name IS NOT NULL AND p.id NOT IN (SELECT person_id FROM pfw WHERE role IS NULL)
+     AND p.id IN (SELECT id FROM sel_persons)
+),
+movie_docs AS (SELECT * FROM docs WHERE id IN (SELECT id FROM sel_movies))
+"""

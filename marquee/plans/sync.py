@@ -28,7 +28,13 @@ from marquee.operators.batching import batch_plan, watermarks
 from marquee.operators.builds import build
 from marquee.operators.changes import tagged_feeds
 from marquee.operators.export import canonical_json
-from marquee.plans.reference_sql import CATALOG_CTES, CURSOR_CTES, FEED_ROWS_CTES
+from marquee.plans.reference_sql import (
+    CATALOG_CTES,
+    CURSOR_CTES,
+    FEED_ROWS_CTES,
+    FILM_LISTS_CTES,
+    FULL_BUILD_SELECTION_CTES,
+)
 from marquee.schemas import DOCUMENT_SCHEMAS
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import new_workspace
@@ -308,3 +314,11 @@ FEED_WATERMARKS_SQL = _RANKED + """
 SELECT cur.feed, cur.since AS old_since, coalesce(m.n, 0) AS n_rows, coalesce(m.changed_at, cur.since) AS new_since
   FROM cur LEFT JOIN (SELECT feed, n, changed_at FROM ranked WHERE rn = 100 * ((n - 1) // 100) + 1) m
     ON m.feed = cur.feed"""
+
+_FULL = CATALOG_CTES + FILM_LISTS_CTES + FULL_BUILD_SELECTION_CTES
+
+MOVIES_FULL_BUILD_SQL = _FULL + """
+SELECT id, imdb_rating, genre, genres, title, description, director, actors_names, writers_names, actors, writers
+  FROM movie_docs"""
+GENRES_FULL_BUILD_SQL = _FULL + "SELECT id, name, description, film_ids FROM genre_docs"
+PERSONS_FULL_BUILD_SQL = _FULL + "SELECT id, name, role, film_ids FROM person_docs"
