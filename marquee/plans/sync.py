@@ -163,6 +163,7 @@ def run_pass(
         else:
             store.ensure_index(collection)
             store.index_table(collection).upsert(new_rows)
+            store.index_table(collection).compact_if_needed()
         store.quarantine_table(collection).write(b.rejected.withColumn("written_by", F.lit(pass_id)))
         b.release()
         if stop_after == f"{collection}.index":

@@ -115,3 +115,9 @@ class KeyedTable:
     def compact(self) -> int:
         """Fold the live commits into one base commit."""
         return self.replace_all(self.read())
+
+    def compact_if_needed(self, max_live_commits: int = 16) -> int | None:
+        """Compact once more than ``max_live_commits`` commits must be merged on read."""
+        if len(self._live_commits()) > max_live_commits:
+            return self.compact()
+        return None

@@ -35,3 +35,13 @@ def test_upserts_replace_whole_documents_and_tombstones_remove(spark, scratch):
     t.compact()
     assert content(t) == {"a": "1", "b": "2", "d": "2", "e": "4"}
     assert len(t._live_commits()) == 1
+
+
+def test_compaction_bounds_the_commits_read(spark, scratch):
+    t = KeyedTable(spark, os.path.join(scratch, "keyed-many"))
+    for i in range(4):
+        t.upsert(rows(spark, [(f"k{i}", str(i))], f"p{i}"))
+    assert t.compact_if_needed(max_live_commits=8) is None
+    assert t.compact_if_needed(max_live_commits=3) is not None
+    assert len(t._live_commits()) == 1
+    assert content(t) == {f"k{i}": str(i) for i in range(4)}
