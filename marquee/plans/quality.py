@@ -106,23 +106,29 @@ def quarantined_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unlinked_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Films without credits or genres, and persons and genres named by no link row."""
+    """Films without credits or genres, and persons and genres named by no link row.
+
+    The id lists on the right of each anti-join are de-duplicated first: a hot
+    person or genre then shrinks to one row per map task before the shuffle,
+    since adaptive execution cannot split the right side of an anti-join.
+    """
     cat = read_catalog(spark, base_dir)
-    credited = D.credits(cat).select(F.col("film_id").alias("id"))
-    genred = D.genre_memberships(cat).select(F.col("film_id").alias("id"))
-    no_credits = cat.films.select("id").join(credited, "id", "left_anti").select(
-        F.lit("film").alias("entity"), "id", F.lit("credits").alias("missing")
-    )
-    no_genres = cat.films.select("id").join(genred, "id", "left_anti").select(
-        F.lit("film").alias("entity"), "id", F.lit("genres").alias("missing")
+    credited = D.credits(cat).select(F.col("film_id").alias("id")).distinct()
+    genred = D.genre_memberships(cat).select(F.col("film_id").alias("id")).distinct()
+    linked_persons = cat.credit_links.select(F.col("person_id").alias("id")).distinct()
+    linked_genres = cat.genre_links.select(F.col("genre_id").alias("id")).distinct()
+
+    def rows(entities: DataFrame, linked: DataFrame, entity: str, missing: str) -> DataFrame:
+        return entities.select("id").join(linked, "id", "left_anti").select(
+            F.lit(entity).alias("entity"), "id", F.lit(missing).alias("missing")
+        )
+
+    return (
+        rows(cat.films, credited, "film", "credits")
+        .unionByName(rows(cat.films, genred, "film", "genres"))
+        .unionByName(rows(cat.persons, linked_persons, "person", "films"))
+        .unionByName(rows(cat.genres, linked_genres, "genre", "films"))
     )
-    lonely_persons = cat.persons.select("id").join(
-        cat.credit_links.select(F.col("person_id").alias("id")), "id", "left_anti"
-    ).select(F.lit("person").alias("entity"), "id", F.lit("films").alias("missing"))
-    lonely_genres = cat.genres.select("id").join(
-        cat.genre_links.select(F.col("genre_id").alias("id")), "id", "left_anti"
-    ).select(F.lit("genre").alias("entity"), "id", F.lit("films").alias("missing"))
-    return no_credits.unionByName(no_genres).unionByName(lonely_persons).unionByName(lonely_genres)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

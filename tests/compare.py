@@ -41,6 +41,8 @@ def duck_rows(sql: str, base_dir: str, columns: list[str]) -> list:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
