@@ -7,7 +7,9 @@ drives everything. For every micro-batch ``foreachBatch``:
 
 1. lands the new rows of each source in a landing table under the store
    (one uniquely named folder per batch and attempt; a replayed batch only
-   repeats rows, and readers keep one row per entity id);
+   repeats rows, and readers keep one row per entity id); many batch folders
+   are folded into a base folder, after which only the base and later
+   batches are read;
 2. derives the ids whose documents the new rows can change, in each
    collection, by joining the new rows to the landed link tables;
 3. rebuilds exactly those documents from the landed tables, with the same
@@ -22,21 +24,25 @@ replaying the last micro-batch, ends with the same index.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.operators.builds import build, restrict
 from marquee.operators.changes import tagged_feeds
 from marquee.sinks.store import SyncStore
-from marquee.sinks.tables import is_file, new_workspace, path_exists
+from marquee.sinks.tables import is_file, list_names, new_workspace, path_exists
 from marquee.sources.catalog import Catalog, catalog_from_frames, table_path
 from marquee.sources.state import FEEDS_BY_COLLECTION, epoch_cursors
 
 SOURCES = ["film_work", "person", "genre", "person_film_work", "genre_film_work"]
+BATCH_RE = re.compile(r"^batch=(\d+)-")
+BASE_RE = re.compile(r"^base=(\d+)-")
 ENTITY_SOURCES = {"film_work", "person", "genre"}
 
 
@@ -64,33 +70,74 @@ def envelope(streams: dict[str, DataFrame]) -> DataFrame:
 class StreamingCatalogSync:
     """The ``foreachBatch`` handler and the landed state it maintains under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_landing_folders: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = SyncStore(spark, self.root + "/store")
+        self.max_landing_folders = max_landing_folders
 
     def landing_path(self, name: str) -> str:
         return f"{self.root}/landing/{name}"
 
+    def _landing_folders(self, name: str) -> list[str]:
+        """The folders holding the landed rows: the latest complete base and the batches after it."""
+        path = self.landing_path(name)
+        names = list_names(self.spark, path)
+        bases = sorted(
+            (int(m.group(1)), n)
+            for n in names
+            if (m := BASE_RE.match(n)) and path_exists(self.spark, f"{path}/{n}/_SUCCESS")
+        )
+        since = bases[-1][0] if bases else -1
+        batches = [n for n in names if (m := BATCH_RE.match(n)) and int(m.group(1)) > since]
+        return ([f"{path}/{bases[-1][1]}"] if bases else []) + [f"{path}/{n}" for n in sorted(batches)]
+
+    def _landed_rows(self, name: str) -> DataFrame | None:
+        folders = self._landing_folders(name)
+        if not folders:
+            return None
+        base = schemas.SOURCE_SCHEMAS[name]
+        schema = T.StructType([*base.fields, T.StructField("_epoch", T.LongType())])
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def landed(self, name: str) -> DataFrame:
         """Landed rows of a source; entities keep the row of the latest batch per id."""
         schema = schemas.SOURCE_SCHEMAS[name]
-        path = self.landing_path(name)
-        if not path_exists(self.spark, path):
+        rows = self._landed_rows(name)
+        if rows is None:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.option("recursiveFileLookup", "true").parquet(path)
         if name in ENTITY_SOURCES:
             latest = rows.groupBy("id").agg(F.max_by(F.struct(*schema.fieldNames()), F.col("_epoch")).alias("r"))
             return latest.select("r.*")
         return rows.select(*schema.fieldNames())
 
+    def compact_landing(self, max_folders: int = 32) -> None:
+        """Fold a source's landed batches into one base folder once more than ``max_folders`` are read.
+
+        The base keeps one row per entity id (latest batch) and one row per
+        distinct link; older folders stay in place and are no longer read.
+        """
+        for name in SOURCES:
+            folders = self._landing_folders(name)
+            if len(folders) <= max_folders:
+                continue
+            rows = self._landed_rows(name)
+            epoch = rows.agg(F.max("_epoch")).first()[0]
+            schema = schemas.SOURCE_SCHEMAS[name]
+            if name in ENTITY_SOURCES:
+                folded = rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), F.col("_epoch")).alias("r")).select("r.*")
+            else:
+                folded = rows.groupBy(*schema.fieldNames()).agg(F.max("_epoch").alias("_epoch"))
+            target = f"{self.landing_path(name)}/base={epoch:012d}-{uuid.uuid4().hex[:8]}"
+            folded.write.mode("errorifexists").parquet(target)
+
     def catalog(self) -> Catalog:
         return catalog_from_frames(*[self.landed(n) for n in SOURCES])
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
         new = {}
         for name in SOURCES:
-            rows = batch.where(F.col("table") == name).select(f"{name}.*").withColumn("_epoch", F.lit(epoch_id))
+            rows = batch.where(F.col("table") == name).select(f"{name}.*").withColumn("_epoch", F.lit(epoch_id).cast("long"))
             folder = f"{self.landing_path(name)}/batch={epoch_id:012d}-{uuid.uuid4().hex[:8]}"
             rows.write.mode("errorifexists").parquet(folder)
             new[name] = self.spark.read.parquet(folder)
@@ -98,6 +145,7 @@ class StreamingCatalogSync:
         fresh = catalog_from_frames(*[new[n].drop("_epoch") for n in SOURCES])
         for collection, ids in affected_ids(cat, fresh).items():
             self._rebuild(cat, collection, ids, epoch_id)
+        self.compact_landing(self.max_landing_folders)
 
     def _rebuild(self, cat: Catalog, collection: str, ids: DataFrame, epoch_id: int) -> None:
         ids = ids.distinct().cache()
@@ -157,9 +205,10 @@ def start_catalog_sync(
     available_now: bool = True,
     interval: str = "60 seconds",
     max_files_per_trigger: int | None = None,
+    max_landing_folders: int = 32,
 ) -> tuple[StreamingQuery, StreamingCatalogSync]:
     """Start (or resume, from ``root``'s checkpoint) the continuous catalogue sync."""
-    sync = StreamingCatalogSync(spark, root)
+    sync = StreamingCatalogSync(spark, root, max_landing_folders)
     streams = {n: source_stream(spark, base_dir, n, max_files_per_trigger) for n in SOURCES}
     writer = envelope(streams).writeStream.foreachBatch(sync.handle).option(
         "checkpointLocation", sync.root + "/checkpoint"

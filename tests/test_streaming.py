@@ -56,12 +56,14 @@ def test_stream_in_pieces_with_a_restart_equals_the_full_builds(spark, sf0001, s
     # The links arrive before the entities they point at, in a later file.
     _add(src, {k: v for k, v in files.items() if k in ("person_film_work", "genre_film_work")}, 0)
     _add(src, {k: v for k, v in files.items() if k not in ("person_film_work", "genre_film_work")}, 0)
-    q, _ = start_catalog_sync(spark, src, root, max_files_per_trigger=1)
+    q, _ = start_catalog_sync(spark, src, root, max_files_per_trigger=1, max_landing_folders=2)
     q.awaitTermination()
     assert q.exception() is None
     for i in (1, 2):
         _add(src, files, i)
-    q, s = start_catalog_sync(spark, src, root, max_files_per_trigger=1)  # restart from the checkpoint
+    q, s = start_catalog_sync(spark, src, root, max_files_per_trigger=1, max_landing_folders=2)  # restart
     q.awaitTermination()
     assert q.exception() is None
     assert _got(s.index()) == _want(spark, sf0001)
+    landing = os.listdir(os.path.join(root, "landing", "film_work"))
+    assert any(n.startswith("base=") for n in landing)  # batches were folded into a base
