@@ -10,6 +10,7 @@ passes; an empty store starts from the source folder's ``index_log`` and
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +18,14 @@ from marquee.plans.sync import COLLECTIONS, run_pass
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import path_exists
 from marquee.sources.catalog import read_catalog, read_table, table_path
+from marquee.sources.jdbc import read_catalog_jdbc
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--base-dir", required=True, help="folder of the source tables")
+    parser.add_argument("--base-dir", required=True, help="folder of the source tables (and of index_log, sync_state)")
+    parser.add_argument("--jdbc-url", help="read the five catalogue tables from this database instead")
+    parser.add_argument("--jdbc-schema", help="database schema of the catalogue tables")
     parser.add_argument("--store", required=True, help="folder of the sync store (shared storage)")
     parser.add_argument("--collections", nargs="*", default=COLLECTIONS, choices=COLLECTIONS)
     parser.add_argument("--full", action="store_true", help="first load: epoch cursors, empty indexes")
@@ -34,7 +38,12 @@ def main(argv: list[str] | None = None) -> None:
         if path_exists(spark, table_path(args.base_dir, name)):
             initial[key] = read_table(spark, args.base_dir, name)
     store = SyncStore(spark, args.store, **initial)
-    result = run_pass(spark, read_catalog(spark, args.base_dir), store, args.collections, full=args.full)
+    if args.jdbc_url:
+        stage = f"{args.store.rstrip('/')}/staged/{uuid.uuid4().hex}"
+        cat = read_catalog_jdbc(spark, args.jdbc_url, schema_name=args.jdbc_schema, stage_dir=stage)
+    else:
+        cat = read_catalog(spark, args.base_dir)
+    result = run_pass(spark, cat, store, args.collections, full=args.full)
     if args.compact:
         for collection in args.collections:
             store.index_table(collection).compact()
