@@ -45,10 +45,6 @@ def movie_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.movie_documents(read_catalog(spark, base_dir))
 
 
-def movie_documents_from(cat: Catalog) -> DataFrame:
-    return D.movie_documents(cat)
-
-
 def genre_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre documents with the ids of all linked films."""
     return D.genre_documents(read_catalog(spark, base_dir))
