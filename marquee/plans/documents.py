@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import documents as D
 from marquee.plans.reference_sql import CATALOG_CTES, FILM_LISTS_CTES
-from marquee.sources.catalog import Catalog, read_catalog
+from marquee.sources.catalog import read_catalog
 
 
 def film_credit_sets(spark: SparkSession, base_dir: str) -> DataFrame:
