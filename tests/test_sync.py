@@ -47,17 +47,20 @@ def test_restart_after_any_write_ends_as_an_uninterrupted_pass(spark, sf0001, sc
     assert _state(store) == _state(uninterrupted)
 
 
-def test_second_pass_rewrites_only_the_last_batches_and_changes_nothing(spark, sf0001):
-    out = sync.sync_replay_idempotence(spark, sf0001)
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_second_pass_rewrites_only_the_last_batches_and_changes_nothing(spark, request, dataset):
+    out = sync.sync_replay_idempotence(spark, request.getfixturevalue(dataset))
     rows = out.collect()
     assert rows and not any(r["changed"] for r in rows)
 
 
-def test_incremental_pass_from_nothing_equals_the_full_build(spark, sf0001, scratch):
-    store = SyncStore(spark, os.path.join(scratch, "from-nothing"))
-    sync.run_pass(spark, read_catalog(spark, sf0001), store)
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_incremental_pass_from_nothing_equals_the_full_build(spark, request, scratch, dataset):
+    base_dir = request.getfixturevalue(dataset)
+    store = SyncStore(spark, os.path.join(scratch, f"from-nothing-{dataset}"))
+    sync.run_pass(spark, read_catalog(spark, base_dir), store)
     for c in sync.COLLECTIONS:
-        full = getattr(sync, f"{c}_full_build")(spark, sf0001)
+        full = getattr(sync, f"{c}_full_build")(spark, base_dir)
         want = {r["doc_id"]: r["d"] for r in as_index_rows(full, c).select(
             "doc_id", canonical_json(F.col("document"), c).alias("d")).collect()}
         assert _documents(store, c) == want
