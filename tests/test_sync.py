@@ -83,3 +83,20 @@ def test_incremental_output_marks_rebuilt_documents(spark, sf0001):
     affected = {r["id"] for r in sync.read_catalog(spark, sf0001).films.select("id").collect()}
     assert rebuilt and rebuilt <= affected
     assert out.select("doc_id").distinct().count() == out.count()
+
+
+def test_rebuilt_documents_equal_fresh_documents(spark, sf0001):
+    from marquee.plans import documents
+
+    out = sync.catalog_sync_pass(spark, sf0001).where("rebuilt")
+    fresh = {
+        "movies": documents.movie_documents(spark, sf0001),
+        "genres": documents.genre_documents(spark, sf0001),
+        "persons": documents.person_documents(spark, sf0001),
+    }
+    for c, docs in fresh.items():
+        want = {r["doc_id"]: r["d"] for r in as_index_rows(docs, c).select(
+            "doc_id", canonical_json(F.col("document"), c).alias("d")).collect()}
+        got = {r["doc_id"]: r["d"] for r in out.where(F.col("index_name") == c).select(
+            "doc_id", canonical_json(F.col("document"), c).alias("d")).collect()}
+        assert got and all(want[k] == v for k, v in got.items())
