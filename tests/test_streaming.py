@@ -67,3 +67,37 @@ def test_stream_in_pieces_with_a_restart_equals_the_full_builds(spark, sf0001, s
     assert _got(s.index()) == _want(spark, sf0001)
     landing = os.listdir(os.path.join(root, "landing", "film_work"))
     assert any(n.startswith("base=") for n in landing)  # batches were folded into a base
+
+
+def test_later_rows_update_and_invalidate_documents(spark, scratch):
+    from marquee.schemas import SOURCE_SCHEMAS
+    from tests.builder import ts, uid
+
+    src = os.path.join(scratch, "stream-edge-src")
+    root = os.path.join(scratch, "stream-edge-root")
+    film_a, film_b, person = uid(1), uid(2), uid(3)
+
+    def add(name, rows, part):
+        spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).coalesce(1).write.parquet(
+            os.path.join(src, f"{name}.parquet", f"part={part}"))
+
+    t1, t2 = ts("2026-01-01 00:00:00"), ts("2026-02-01 00:00:00")
+    for name in SOURCES:
+        os.makedirs(os.path.join(src, f"{name}.parquet"), exist_ok=True)
+    add("film_work", [(film_a, "Old title", None, 1.0, "movie", t1, t1), (film_b, "B", None, 2.0, "movie", t1, t1)], 0)
+    add("person", [(person, "Someone", t1)], 0)
+    add("person_film_work", [(film_b, person, "actor")], 0)
+    q, s = start_catalog_sync(spark, src, root)
+    q.awaitTermination()
+    movies = {r["doc_id"] for r in s.index().where("index_name = 'movies'").collect()}
+    assert movies == {film_a, film_b}
+
+    add("film_work", [(film_a, "New title", None, 1.0, "movie", t1, t2)], 1)  # a later version of film A
+    add("person_film_work", [(film_b, person, "producer")], 1)  # makes film B invalid
+    q, s = start_catalog_sync(spark, src, root)
+    q.awaitTermination()
+    docs = {r["doc_id"]: r["document"] for r in s.index().where("index_name = 'movies'").collect()}
+    assert set(docs) == {film_a}
+    assert '"New title"' in docs[film_a]
+    roles = [r["document"] for r in s.index().where("index_name = 'persons'").collect()]
+    assert any('"producer"' in d for d in roles)
