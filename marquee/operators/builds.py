@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import documents as D
+from marquee.operators.caching import persist_adaptive
 from marquee.operators.export import as_index_rows
 from marquee.sources.catalog import Catalog
 
@@ -100,7 +100,7 @@ def build(cat: Catalog, collection: str, ids: DataFrame | None = None) -> Build:
         fields = ["id", "name", "role", "film_ids"]
     else:
         raise KeyError(collection)
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    table = persist_adaptive(table)
     docs = table.where("valid").select(*fields)
     rejected = table.where(~F.col("valid")).select(F.lit(collection).alias("collection"), "id", "reasons")
     return Build(collection, docs, rejected, table)

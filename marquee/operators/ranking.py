@@ -4,6 +4,7 @@
 
 1. range-partition by the ordering keys (sampling splits even one hot key
    value, because the secondary keys break ties) and sort within partitions;
+   adaptive execution may merge adjacent ranges, never reorder them;
 2. checkpoint, so partition boundaries stay fixed if tasks re-run;
 3. number rows inside each partition from ``monotonically_increasing_id``
    (partition index in the upper bits, row index in the lower 33 bits);
@@ -34,9 +35,11 @@ def global_rank(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     groups = list(group_cols or [])
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc() for g in groups] + list(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution may merge adjacent ranges,
+    # which keeps every partition one contiguous range in order.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     indexed = ranged.withColumn("_mid", mid).select(
         "*",

@@ -19,13 +19,13 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.times import EPOCH_TEXT, format_cursor_text
 from marquee.operators.batching import batch_plan, watermarks
 from marquee.operators.builds import build
+from marquee.operators.caching import persist_adaptive
 from marquee.operators.changes import tagged_feeds
 from marquee.operators.export import canonical_json
 from marquee.plans.reference_sql import (
@@ -154,7 +154,7 @@ def run_pass(
     result = PassResult(pass_id, store, collections)
     for collection in collections:
         names = FEEDS_BY_COLLECTION[collection]
-        rows = tagged_feeds(cat, names, cursors).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = persist_adaptive(tagged_feeds(cat, names, cursors))
         ids = rows.select("id").distinct()
         b = build(cat, collection, ids)
         new_rows = b.index_rows().withColumn("written_by", F.lit(pass_id))

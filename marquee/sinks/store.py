@@ -13,10 +13,10 @@ epoch cursors (a first load).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.caching import persist_adaptive
 from marquee.sinks.keyed import KeyedTable
 from marquee.sinks.tables import VersionedTable
 from marquee.sources.index_log import current_index
@@ -42,7 +42,7 @@ class SyncStore:
     def log_index(self) -> DataFrame:
         """The current index the log leaves, computed once per store and kept for all collections."""
         if self._log_index is None:
-            self._log_index = current_index(self.initial_log).persist(StorageLevel.MEMORY_AND_DISK)
+            self._log_index = persist_adaptive(current_index(self.initial_log))
         return self._log_index
 
     def index_table(self, collection: str) -> KeyedTable:

@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.operators.builds import build, restrict
+from marquee.operators.caching import persist_adaptive
 from marquee.operators.changes import tagged_feeds
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import is_file, list_names, new_workspace, path_exists
@@ -148,7 +149,7 @@ class StreamingCatalogSync:
         self.compact_landing(self.max_landing_folders)
 
     def _rebuild(self, cat: Catalog, collection: str, ids: DataFrame, epoch_id: int) -> None:
-        ids = ids.distinct().cache()
+        ids = persist_adaptive(ids.distinct())
         part = restrict(cat, collection, ids)
         selected = tagged_feeds(part, FEEDS_BY_COLLECTION[collection], epoch_cursors()).select("id").distinct()
         b = build(cat, collection, selected)
