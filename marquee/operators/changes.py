@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import join_splitting_hot_keys
 from marquee.sources.catalog import Catalog
 from marquee.sources.state import EPOCH
 
@@ -35,17 +36,20 @@ def linked_changes(
     entity_key: str,
     target_key: str,
     since: dt.datetime = EPOCH,
+    hot_entities: bool = False,
 ) -> DataFrame:
     """``id, changed_at`` of link targets reached from entities edited since the cursor.
 
     ``changed_at`` is the minimum edit time among the edited entities linked to
     the target. ``min`` ignores repeats, so link rows need no de-duplication,
-    and partial aggregation shrinks a hot entity's fan-out map-side.
+    and partial aggregation shrinks a hot entity's fan-out map-side. With
+    ``hot_entities`` the join splits off entities holding many link rows.
     """
     changed = own_changes(entities, since).withColumnRenamed("id", entity_key)
+    pairs = links.select(entity_key, target_key)
+    joined = join_splitting_hot_keys(pairs, changed, entity_key) if hot_entities else pairs.join(changed, entity_key)
     return (
-        links.select(entity_key, target_key)
-        .join(changed, entity_key, "inner")
+        joined
         .groupBy(target_key)
         .agg(F.min("changed_at").alias("changed_at"))
         .withColumnRenamed(target_key, "id")
@@ -57,9 +61,9 @@ def feed(cat: Catalog, name: str, since: dt.datetime = EPOCH) -> DataFrame:
     if name == "movie_film_work_since":
         return own_changes(cat.films, since)
     if name == "movie_genre_since":
-        return linked_changes(cat.genres, cat.genre_links, "genre_id", "film_id", since)
+        return linked_changes(cat.genres, cat.genre_links, "genre_id", "film_id", since, hot_entities=True)
     if name == "movie_person_work_since":
-        return linked_changes(cat.persons, cat.credit_links, "person_id", "film_id", since)
+        return linked_changes(cat.persons, cat.credit_links, "person_id", "film_id", since, hot_entities=True)
     if name == "genre_genre_since":
         return own_changes(cat.genres, since)
     if name == "genre_film_work_since":

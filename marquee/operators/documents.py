@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import join_splitting_hot_keys
 from marquee.schemas import KNOWN_ROLES
 from marquee.sources.catalog import Catalog
 
@@ -54,11 +55,12 @@ def credit_sets(cat: Catalog) -> DataFrame:
     """Per film with credits: ``film_id, persons`` (sorted id, name, role structs) and
     ``bad_roles`` (distinct roles outside the three known ones, null first).
 
-    Raw link rows join persons directly and ``collect_set`` removes repeats,
-    map-side first, so no separate de-duplication shuffle is needed.
+    Raw link rows join persons directly (a hot person's rows split off, see
+    ``operators.skew``) and ``collect_set`` removes repeats, map-side first,
+    so no separate de-duplication shuffle is needed.
     """
     persons = cat.persons.select(F.col("id").alias("person_id"), F.col("full_name").alias("name"))
-    c = cat.credit_links.join(persons, "person_id", "inner")
+    c = join_splitting_hot_keys(cat.credit_links, persons, "person_id")
     return c.groupBy("film_id").agg(
         F.sort_array(F.collect_set(F.struct(F.col("person_id").alias("id"), "name", "role"))).alias("persons"),
         F.sort_array(
@@ -71,7 +73,7 @@ def genre_sets(cat: Catalog) -> DataFrame:
     """Per film with genres: ``film_id, genres`` (sorted id/name structs) and ``genre``
     (distinct names, sorted)."""
     genres = cat.genres.select(F.col("id").alias("genre_id"), "name")
-    g = cat.genre_links.join(genres, "genre_id", "inner")
+    g = join_splitting_hot_keys(cat.genre_links, genres, "genre_id")
     return g.groupBy("film_id").agg(
         F.sort_array(F.collect_set(F.struct(F.col("genre_id").alias("id"), "name"))).alias("genres"),
         F.sort_array(F.collect_set("name")).alias("genre"),

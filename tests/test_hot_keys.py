@@ -7,6 +7,7 @@ import pytest
 
 from marquee.plans import changes, documents, quality
 from tests.builder import ts, uid, write_tables
+from marquee.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
 from tests.compare import assert_same
 
 
@@ -37,5 +38,19 @@ def skewed(spark, scratch):
     (quality.unlinked_entities, quality.UNLINKED_ENTITIES_SQL),
     (documents.namesake_credits, documents.NAMESAKE_CREDITS_SQL),
 ])
-def test_hot_keys_give_exact_results(spark, skewed, job, sql):
-    assert_same(job(spark, skewed), sql, skewed)
+@pytest.mark.parametrize("hot_rows", ["1000000", "100"])
+def test_hot_keys_give_exact_results(spark, skewed, job, sql, hot_rows):
+    spark.conf.set(HOT_KEY_ROWS_SETTING, hot_rows)  # 100: the placeholder person and the hot genre are split off
+    try:
+        assert_same(job(spark, skewed), sql, skewed)
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_SETTING)
+
+
+def test_hot_keys_are_found_and_bounded(spark, skewed):
+    from marquee.sources.catalog import read_catalog
+
+    cat = read_catalog(spark, skewed)
+    hot = hot_keys(cat.credit_links, "person_id", 100)
+    assert hot == [uid(10_000)]
+    assert len(hot_keys(cat.credit_links, "person_id", 0)) <= cat.credit_links.count()
