@@ -56,6 +56,7 @@ def restrict(cat: Catalog, collection: str, ids: DataFrame | None) -> Catalog:
             genres=cat.genres,
             credit_links=_semi(cat.credit_links, "film_id", ids),
             genre_links=_semi(cat.genre_links, "film_id", ids),
+            hot=cat.hot,
         )
     if collection == "genres":
         return Catalog(
@@ -64,6 +65,7 @@ def restrict(cat: Catalog, collection: str, ids: DataFrame | None) -> Catalog:
             genres=_semi(cat.genres, "id", ids),
             credit_links=cat.credit_links,
             genre_links=_semi(cat.genre_links, "genre_id", ids),
+            hot=cat.hot,
         )
     if collection == "persons":
         return Catalog(
@@ -72,6 +74,7 @@ def restrict(cat: Catalog, collection: str, ids: DataFrame | None) -> Catalog:
             genres=cat.genres,
             credit_links=_semi(cat.credit_links, "person_id", ids),
             genre_links=cat.genre_links,
+            hot=cat.hot,
         )
     raise KeyError(collection)
 

@@ -36,18 +36,18 @@ def linked_changes(
     entity_key: str,
     target_key: str,
     since: dt.datetime = EPOCH,
-    hot_entities: bool = False,
+    hot_entities: list | None = None,
 ) -> DataFrame:
     """``id, changed_at`` of link targets reached from entities edited since the cursor.
 
     ``changed_at`` is the minimum edit time among the edited entities linked to
     the target. ``min`` ignores repeats, so link rows need no de-duplication,
     and partial aggregation shrinks a hot entity's fan-out map-side. With
-    ``hot_entities`` the join splits off entities holding many link rows.
+    ``hot_entities`` (a list of entity keys) the join splits those keys off.
     """
     changed = own_changes(entities, since).withColumnRenamed("id", entity_key)
     pairs = links.select(entity_key, target_key)
-    joined = join_splitting_hot_keys(pairs, changed, entity_key) if hot_entities else pairs.join(changed, entity_key)
+    joined = join_splitting_hot_keys(pairs, changed, entity_key, hot_entities) if hot_entities else pairs.join(changed, entity_key)
     return (
         joined
         .groupBy(target_key)
@@ -61,9 +61,11 @@ def feed(cat: Catalog, name: str, since: dt.datetime = EPOCH) -> DataFrame:
     if name == "movie_film_work_since":
         return own_changes(cat.films, since)
     if name == "movie_genre_since":
-        return linked_changes(cat.genres, cat.genre_links, "genre_id", "film_id", since, hot_entities=True)
+        hot = cat.hot_keys("genre_links", "genre_id")
+        return linked_changes(cat.genres, cat.genre_links, "genre_id", "film_id", since, hot_entities=hot)
     if name == "movie_person_work_since":
-        return linked_changes(cat.persons, cat.credit_links, "person_id", "film_id", since, hot_entities=True)
+        hot = cat.hot_keys("credit_links", "person_id")
+        return linked_changes(cat.persons, cat.credit_links, "person_id", "film_id", since, hot_entities=hot)
     if name == "genre_genre_since":
         return own_changes(cat.genres, since)
     if name == "genre_film_work_since":

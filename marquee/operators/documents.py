@@ -60,7 +60,7 @@ def credit_sets(cat: Catalog) -> DataFrame:
     so no separate de-duplication shuffle is needed.
     """
     persons = cat.persons.select(F.col("id").alias("person_id"), F.col("full_name").alias("name"))
-    c = join_splitting_hot_keys(cat.credit_links, persons, "person_id")
+    c = join_splitting_hot_keys(cat.credit_links, persons, "person_id", cat.hot_keys("credit_links", "person_id"))
     return c.groupBy("film_id").agg(
         F.sort_array(F.collect_set(F.struct(F.col("person_id").alias("id"), "name", "role"))).alias("persons"),
         F.sort_array(
@@ -73,7 +73,7 @@ def genre_sets(cat: Catalog) -> DataFrame:
     """Per film with genres: ``film_id, genres`` (sorted id/name structs) and ``genre``
     (distinct names, sorted)."""
     genres = cat.genres.select(F.col("id").alias("genre_id"), "name")
-    g = join_splitting_hot_keys(cat.genre_links, genres, "genre_id")
+    g = join_splitting_hot_keys(cat.genre_links, genres, "genre_id", cat.hot_keys("genre_links", "genre_id"))
     return g.groupBy("film_id").agg(
         F.sort_array(F.collect_set(F.struct(F.col("genre_id").alias("id"), "name"))).alias("genres"),
         F.sort_array(F.collect_set("name")).alias("genre"),

@@ -13,7 +13,8 @@ is enabled; this join does not depend on it:
    shuffle; all other rows take the ordinary shuffle join.
 
 The threshold is read from the session setting ``marquee.join.hotKeyRows``
-(default 1,000,000 rows, about what one task should take).
+(default 1,000,000 rows, about what one task should take). A catalogue finds
+its hot keys once (``Catalog.hot_keys``) and shares them with feeds and builds.
 """
 
 from __future__ import annotations
@@ -25,17 +26,26 @@ HOT_KEY_ROWS_SETTING = "marquee.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
+def hot_key_rows(spark) -> int:
+    """The row count above which a key is split off (session setting, else the default)."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(df: DataFrame, key: str, hot_rows: int) -> list:
     """Keys of ``df`` holding more than ``hot_rows`` rows (at most ``rows / hot_rows`` of them)."""
     counts = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > F.lit(hot_rows))
     return [r[key] for r in counts.select(key).collect()]
 
 
-def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
-    """Inner join of ``big`` to ``small`` (unique on ``key``), with hot keys of ``big`` split off."""
-    if hot_rows is None:
-        hot_rows = int(big.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot = hot_keys(big, key, hot_rows)
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, hot: list | None = None) -> DataFrame:
+    """Inner join of ``big`` to ``small`` (unique on ``key``), with hot keys of ``big`` split off.
+
+    ``hot`` lists the keys to split off; when None they are counted here. Any
+    list gives the same rows, so a list found on a larger table (before a
+    semi-join restricted ``big``) serves as well.
+    """
+    if hot is None:
+        hot = hot_keys(big, key, hot_key_rows(big.sparkSession))
     if not hot:
         return big.join(small, key, "inner")
     is_hot = F.col(key).isin(hot)

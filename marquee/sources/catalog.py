@@ -9,7 +9,7 @@ validation).
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,18 @@ class Catalog:
     genres: DataFrame
     credit_links: DataFrame
     genre_links: DataFrame
+    # Hot keys per (link table, key column), found once per catalogue read and
+    # shared with every restricted view of it.
+    hot: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def hot_keys(self, table: str, key: str) -> list:
+        """Keys of link table ``table`` holding more rows than one task should join (see ``operators.skew``)."""
+        from marquee.operators.skew import hot_keys, hot_key_rows
+
+        if (table, key) not in self.hot:
+            links = getattr(self, table)
+            self.hot[(table, key)] = hot_keys(links, key, hot_key_rows(links.sparkSession))
+        return self.hot[(table, key)]
 
     def with_films(self, films: DataFrame) -> "Catalog":
         return replace(self, films=normalize_films(films))
