@@ -15,6 +15,11 @@ is enabled; this join does not depend on it:
 The threshold is read from the session setting ``marquee.join.hotKeyRows``
 (default 1,000,000 rows, about what one task should take). A catalogue finds
 its hot keys once (``Catalog.hot_keys``) and shares them with feeds and builds.
+
+When adaptive execution splits skewed join partitions itself
+(``spark.sql.adaptive.enabled`` and ``spark.sql.adaptive.skewJoin.enabled``,
+Spark's defaults), the counting pass would only repeat that work, so it runs
+only when those are off or ``marquee.join.splitHotKeys`` is ``always``.
 """
 
 from __future__ import annotations
@@ -23,9 +28,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "marquee.join.hotKeyRows"
+SPLIT_SETTING = "marquee.join.splitHotKeys"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
+def split_needed(spark) -> bool:
+    """Whether hot keys must be split off here (adaptive skew-join splitting is off, or forced)."""
+    if spark.conf.get(SPLIT_SETTING, "auto").lower() == "always":
+        return True
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    skew = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    return not (adaptive and skew)
+
+
 def hot_key_rows(spark) -> int:
     """The row count above which a key is split off (session setting, else the default)."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -52,11 +52,12 @@ class Catalog:
 
     def hot_keys(self, table: str, key: str) -> list:
         """Keys of link table ``table`` holding more rows than one task should join (see ``operators.skew``)."""
-        from marquee.operators.skew import hot_keys, hot_key_rows
+        from marquee.operators.skew import hot_key_rows, hot_keys, split_needed
 
         if (table, key) not in self.hot:
             links = getattr(self, table)
-            self.hot[(table, key)] = hot_keys(links, key, hot_key_rows(links.sparkSession))
+            spark = links.sparkSession
+            self.hot[(table, key)] = hot_keys(links, key, hot_key_rows(spark)) if split_needed(spark) else []
         return self.hot[(table, key)]
 
     def with_films(self, films: DataFrame) -> "Catalog":

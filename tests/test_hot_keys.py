@@ -7,7 +7,7 @@ import pytest
 
 from marquee.plans import changes, documents, quality
 from tests.builder import ts, uid, write_tables
-from marquee.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
+from marquee.operators.skew import HOT_KEY_ROWS_SETTING, SPLIT_SETTING, hot_keys, split_needed
 from tests.compare import assert_same
 
 
@@ -38,13 +38,24 @@ def skewed(spark, scratch):
     (quality.unlinked_entities, quality.UNLINKED_ENTITIES_SQL),
     (documents.namesake_credits, documents.NAMESAKE_CREDITS_SQL),
 ])
-@pytest.mark.parametrize("hot_rows", ["1000000", "100"])
-def test_hot_keys_give_exact_results(spark, skewed, job, sql, hot_rows):
-    spark.conf.set(HOT_KEY_ROWS_SETTING, hot_rows)  # 100: the placeholder person and the hot genre are split off
+@pytest.mark.parametrize("split", ["auto", "always"])
+def test_hot_keys_give_exact_results(spark, skewed, job, sql, split):
+    spark.conf.set(SPLIT_SETTING, split)
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "100")  # with "always", the placeholder person and the hot genre split off
     try:
         assert_same(job(spark, skewed), sql, skewed)
     finally:
         spark.conf.unset(HOT_KEY_ROWS_SETTING)
+        spark.conf.unset(SPLIT_SETTING)
+
+
+def test_split_runs_only_without_adaptive_skew_handling(spark):
+    assert not split_needed(spark)
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        assert split_needed(spark)
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
 
 
 def test_hot_keys_are_found_and_bounded(spark, skewed):
