@@ -14,16 +14,19 @@ from marquee.schemas import ALLOWED_FIELDS, NESTED_ALLOWED_FIELDS
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as one JSON object (never null).
+    """True when the text parses as exactly one JSON object (never null).
 
-    ``json_object_keys`` finds the object; the strict ``try_parse_json`` also
-    rejects what it tolerates (single-quoted names), except repeated keys,
-    which are valid JSON and which the strict parser refuses.
+    ``json_object_keys`` finds the object but reads only the first value;
+    parsing the text wrapped in ``[...]`` as an array rejects anything after it
+    (a second value makes the array longer, other text makes it invalid). The
+    strict ``try_parse_json`` also rejects single-quoted names, which the
+    lenient parsers accept; it refuses repeated keys, which are valid JSON.
     """
     keys = F.json_object_keys(body)
+    one_value = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
     strict = F.try_parse_json(body).isNotNull()
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    return F.coalesce(keys.isNotNull() & (strict | repeated) & F.trim(body).endswith("}"), F.lit(False))
+    return F.coalesce(keys.isNotNull() & one_value & (strict | repeated), F.lit(False))
 
 
 def _allowed_top_level(index_name: Column) -> Column:

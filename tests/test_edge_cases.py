@@ -185,3 +185,25 @@ def test_timestamp_text_and_omitted_fields(spark):
     assert str(row["modified"]) == "2021-06-16 00:00:00"
     g = normalize_genres(spark.createDataFrame([(G1, "n")], "id string, name string")).collect()[0]
     assert g["description"] == ""
+
+
+def test_one_json_object_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.jsonfields import is_json_object
+
+    # Made-up bodies: valid, truncated, not an object, trailing text, two values, single quotes, repeated keys.
+    bodies = {
+        '{"a": 1, "b": {"c": [1, 2]}}': True,
+        '{"a": 1, "b": [1, 2': False,
+        "[1, 2]": False,
+        '{"a": 1} xx': False,
+        '{"a": 1}}': False,
+        '{"a": 1},{"b": 2}': False,
+        "{'a': 1}": False,
+        '{"a": 1, "a": 2}': True,
+        ' {"t": "x ] } \\" ,"} ': True,
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r["body"]: r["ok"] for r in df.select("body", is_json_object(F.col("body")).alias("ok")).collect()}
+    assert got == bodies
