@@ -65,3 +65,21 @@ def test_hot_keys_are_found_and_bounded(spark, skewed):
     hot = hot_keys(cat.credit_links, "person_id", 100)
     assert hot == [uid(10_000)]
     assert len(hot_keys(cat.credit_links, "person_id", 0)) <= cat.credit_links.count()
+
+
+def test_forced_split_broadcasts_only_the_hot_rows(spark, skewed):
+    import contextlib
+    import io
+
+    spark.conf.set(SPLIT_SETTING, "always")
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "100")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            documents.movie_documents(spark, skewed).explain()
+        plan = buf.getvalue()
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_SETTING)
+        spark.conf.unset(SPLIT_SETTING)
+    assert "Union" in plan and "BroadcastExchange" in plan
+    assert uid(10_000) in plan  # the hot person's id is the split predicate
