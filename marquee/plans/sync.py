@@ -152,9 +152,30 @@ def run_pass(
     state = None if full else store.read_state()
     cursors = epoch_cursors() if full else read_cursors(spark, state)
     result = PassResult(pass_id, store, collections)
+    # Every feed of the pass is computed once, from one read of the sources.
+    all_rows = persist_adaptive(tagged_feeds(cat, [f for c in collections for f in FEEDS_BY_COLLECTION[c]], cursors))
+    try:
+        _run_collections(spark, cat, store, collections, full, stop_after, pass_id, cursors, all_rows)
+    finally:
+        all_rows.unpersist()
+    return result
+
+
+def _run_collections(
+    spark: SparkSession,
+    cat: Catalog,
+    store: SyncStore,
+    collections: list[str],
+    full: bool,
+    stop_after: str | None,
+    pass_id: str,
+    cursors: dict[str, dt.datetime],
+    all_rows: DataFrame,
+) -> None:
+    """Rebuild, write and advance each collection in turn from the pass's feed rows."""
     for collection in collections:
         names = FEEDS_BY_COLLECTION[collection]
-        rows = persist_adaptive(tagged_feeds(cat, names, cursors))
+        rows = all_rows.where(F.col("feed").isin(names))
         ids = rows.select("id").distinct()
         b = build(cat, collection, ids)
         new_rows = b.index_rows().withColumn("written_by", F.lit(pass_id))
@@ -167,14 +188,11 @@ def run_pass(
         store.quarantine_table(collection).write(b.rejected.withColumn("written_by", F.lit(pass_id)))
         b.release()
         if stop_after == f"{collection}.index":
-            rows.unpersist()
             raise PassStopped(stop_after)
         marks = watermarks(spark, rows, {n: cursors[n] for n in names})
         _save_state(store, marks, spark)
-        rows.unpersist()
         if stop_after == f"{collection}.cursors":
             raise PassStopped(stop_after)
-    return result
 
 
 def _store(spark: SparkSession, base_dir: str, store_dir: str | None, purpose: str) -> SyncStore:
