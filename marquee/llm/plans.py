@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, mixing, sharding
+from marquee.llm import exact_dedup, mixing, near_dedup, packing, sharding
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,3 +26,14 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in sixteen shards of near-equal bytes."""
     placed = sharding.balanced_shards(documents(spark, base_dir), shards=16)
     return placed.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every piece of every tokenized document with its place in sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(documents(spark, base_dir), packing.vocabulary_path(), capacity=2048)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their two-word shingles."""
+    return near_dedup.near_duplicates(documents(spark, base_dir), shingle_words=2, percent=80)

@@ -31,7 +31,7 @@ def sampled_splitters(rows: DataFrame, total: int, ranges: int, per_range: int =
     cuts = [i / ranges for i in range(1, ranges)]
     found = drawn.agg(F.percentile_approx("key", cuts, 10 * ranges)).first()[0] or []
     alone = {b for a, b in zip(found, found[1:]) if a == b}
-    return sorted(set(found) | {k + 1 for k in alone if k < (1 << 63) - 1})
+    return sorted(set(found) | {k + 1 for k in alone})
 
 
 def balanced_shards(
@@ -48,7 +48,7 @@ def balanced_shards(
             F.col(id_col).alias("_id"),
             (F.octet_length(text) + 1).cast("bigint").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text).alias("key"),
+            F.shiftright(F.xxhash64(text), 11).alias("key"),  # quantiles are exact up to 53 bits
             F.monotonically_increasing_id().alias("row"),
         )
     )
