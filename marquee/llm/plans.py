@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, mixing, near_dedup, packing, sharding
+from marquee.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, sharding, templates, toxicity
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,3 +37,21 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_dedup.near_duplicates(documents(spark, base_dir), shingle_words=2, percent=80)
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint, held against an edited text and the next document."""
+    return fingerprints.edit_study(documents(spark, base_dir))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, trained without the labels of a held-out third."""
+    docs, labels = documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet")
+    model = toxicity.fit(docs, labels.where(~toxicity.held_out()))
+    scored = toxicity.with_scores(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return templates.main_texts(spark.read.parquet(f"{base_dir}/pages.parquet")).withColumn("n_chars", F.length("text").cast("bigint"))
