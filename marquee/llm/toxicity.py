@@ -72,7 +72,7 @@ def train(
     if not texts:
         return Model(np.zeros(buckets, "float32"), -30.0)
     rng = np.random.default_rng(3)
-    grams, sizes, seen_in = [], [], np.zeros(buckets, "int32")
+    parts, seen_in = [], np.zeros(buckets, "int32")
     for _, part in batches(texts):
         ids, docs = [], []
         for found, whole, begins in subwords(part, buckets):
@@ -81,15 +81,16 @@ def train(
             docs.append((np.searchsorted(begins, at, "right") - 1).astype("int32"))
         docs = np.concatenate([*docs, np.zeros(0, "int32")])
         ids = np.concatenate([*ids, np.zeros(0, "uint32")])[np.argsort(docs, kind="stable")]
-        grams.append(ids)
-        sizes.append(np.bincount(docs, minlength=len(part)))
-        for own in np.split(ids, np.cumsum(sizes[-1])[:-1]):
+        parts.append((ids, np.bincount(docs, minlength=len(part))))
+        for own in np.split(ids, np.cumsum(parts[-1][1])[:-1]):
             seen_in[np.unique(own)] += 1
-    grams, sizes = np.concatenate(grams), np.concatenate(sizes)
     # What only a few texts have would be learnt by heart; it counts towards the average, with no weight.
-    common = seen_in[grams] >= min_texts
-    bounds = np.concatenate([np.zeros(1, "int64"), np.cumsum(common)])[np.cumsum([0, *sizes])]
-    grams = grams[common]
+    grams, kept, sizes = [], [], np.concatenate([own for _, own in parts])
+    for ids, own in reversed([parts.pop() for _ in range(len(parts))]):
+        common = seen_in[ids] >= min_texts
+        grams.append(ids[common])
+        kept.append(np.bincount(np.repeat(np.arange(len(own)), own)[common], minlength=len(own)))
+    grams, bounds = np.concatenate(grams), np.cumsum([0, *np.concatenate(kept)])
 
     values = [rng.normal(0, 0.1, (buckets, width)).astype("float32"), rng.normal(0, 1, width).astype("float32"), np.zeros(1, "float32")]
     means, squares = ([np.zeros_like(v) for v in values] for _ in range(2))
@@ -125,7 +126,7 @@ def scores(model: Model, texts: list[bytes]) -> np.ndarray:
     return np.concatenate([np.zeros(0), *found])
 
 
-def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", most: tuple[int, int] = (4000, 2000)) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", most: tuple[int, int] = (3000, 1500)) -> Model:
     """Train on a sample of labelled documents, with at most ``most[label]`` of each label.
 
     The sample is drawn by a hash of the identifier and weighted back to the
@@ -135,12 +136,20 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     turn = F.row_number().over(Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id"))
     drawn = labels.withColumn("_turn", turn).where(F.col("_turn") <= F.when(F.col("_label") == 0, most[0]).otherwise(most[1]))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id")).select("_id", "_label", text.alias("_text")).collect()
-    rows.sort(key=lambda r: (r[0], r[1], r[2]))
-    toxic = np.array([r[1] for r in rows], "float64")
+    drawn = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id")).select(F.col("_id").cast("string").alias("id"), "_label", text.alias("text"))
     there = dict(labels.groupBy("_label").count().collect())
-    importance = np.array([there[r[1]] for r in rows], "float64") / np.maximum(np.where(toxic == 1, toxic.sum(), (1 - toxic).sum()), 1)
-    return train([r[2].encode("utf-8", "surrogatepass") for r in rows], toxic, importance / max(importance.mean() if rows else 1, 1e-9))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        toxic = np.array([label for _, label, _ in rows], "float64")
+        drawn_of = {1: toxic.sum(), 0: (1 - toxic).sum()}
+        importance = np.array([there[label] / drawn_of[label] for _, label, _ in rows])
+        model = train([text.encode("utf-8", "surrogatepass") for _, _, text in rows], toxic, importance / importance.mean() if rows else importance)
+        yield pa.record_batch([pa.array([model.weights.astype("<f4").tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
+
+    # The sample is small, so one task trains on all of it.
+    learnt = drawn.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    return Model(np.frombuffer(learnt.weights, "<f4"), learnt.bias) if learnt else train([], np.zeros(0), np.zeros(0))
 
 
 def with_scores(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
