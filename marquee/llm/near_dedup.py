@@ -7,21 +7,23 @@ the signature, and an empty bin borrows from a bin drawn at random.
 
 Documents that agree on a band share a bucket. A bucket never becomes a list of
 all its pairs: it links its members to one centre, the member that shares most
-buckets. Each candidate is checked on the full sets. Buckets whose members are
-then not yet in one component go on, each time with more centres, until every
-pair that could still join two components has been checked. So only
-documents that share no bucket are missed: with 32 bands of 5 rows, a pair at
-a similarity of 0.8 is missed about 3 times in a million.
+buckets, and each candidate is checked on the full sets. After two such stars
+nearly all members of a bucket are in one component. Those that aren't are
+compared with all the others, block by block, so no link between two members of
+a bucket is lost. Only documents that share no bucket are missed: with 32 bands
+of 5 rows, a pair at a similarity of 0.8 is missed about 3 times in a million.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import wordhash
@@ -116,6 +118,59 @@ def similar(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
     return both.select("a", "b", "one", "two").mapInArrow(check, "a bigint, b bigint").distinct()
 
 
+def _spanning_links(rows: pd.DataFrame, shingle_words: int, percent: int) -> list[tuple[int, int]]:
+    """Enough links between the parts of one block of a bucket to connect all that are similar.
+
+    Rows that ``ask`` are compared with all others, through an index from shingles to rows.
+    """
+    sets = [shingle_set(t or "", shingle_words) for t in rows["text"]]
+    sizes = np.array([len(s) for s in sets])
+    index = defaultdict(list)
+    for i, (ask, own) in enumerate(zip(rows["ask"], sets)):
+        if not ask:
+            for shingle in own:
+                index[shingle].append(i)
+    index = {k: np.array(v) for k, v in index.items()}
+    node, part = rows["node"].to_numpy(), rows["part"].to_numpy().copy()
+    links = []
+    for i in np.flatnonzero(rows["ask"].to_numpy()):
+        held = [index[s] for s in sets[i] if s in index]
+        if held:
+            both = np.bincount(np.concatenate(held), minlength=len(sets))
+            for j in np.flatnonzero((both > 0) & (100 * both >= percent * (sizes + sizes[i] - both))):
+                if part[i] != part[j]:
+                    links.append((int(node[i]), int(node[j])))
+                    part[part == part[j]] = part[i]
+    return links
+
+
+def remaining_links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block: int = 1000) -> DataFrame:
+    """Links between the parts of every bucket, from exact comparisons.
+
+    Two members of different parts can't both be in the bucket's largest part,
+    so those outside it ask all members. Both sides come in blocks of about
+    ``block`` rows; a pair of blocks is one group, and only links leave it.
+    """
+    parts = members.groupBy("bucket", "part").agg(F.count("*").alias("held"))
+    whole = parts.groupBy("bucket").agg(F.sum("held").alias("_all"), F.max(F.struct("held", "part")).alias("_main"))
+    rows = members.join(whole, "bucket")
+
+    def blocks(rows_: str) -> Column:
+        return F.ceil(F.expr(rows_) / block).cast("int")
+
+    def own(count: Column, seed: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(seed)), count).cast("int")
+
+    asking, all_ = blocks("_all - _main.held"), blocks("_all")
+    answer = rows.select("bucket", "node", "part", F.lit(False).alias("ask"), F.explode(F.sequence(F.lit(0), asking - 1)).alias("i"), own(all_, 1).alias("j"))
+    ask = rows.where("part != _main.part").select("bucket", "node", "part", F.lit(True).alias("ask"), own(asking, 2).alias("i"), F.explode(F.sequence(F.lit(0), all_ - 1)).alias("j"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_spanning_links(group, shingle_words, percent), columns=["a", "b"], dtype="int64")
+
+    return answer.union(ask).join(texts, "node").groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
+
+
 def _relabel(parts: DataFrame, links: DataFrame) -> DataFrame:
     """``parts`` (``node``, ``part``) after joining the parts that ``links`` connect."""
     of = {x: parts.select(F.col("node").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab"}
@@ -124,39 +179,30 @@ def _relabel(parts: DataFrame, links: DataFrame) -> DataFrame:
     return checkpointed(parts.join(roots, "part", "left").select("node", F.coalesce("root", "part").alias("part")))
 
 
-def linked_nodes(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def linked_nodes(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, stars: int = 2) -> DataFrame:
     """``node`` and ``part``: the components of all similar pairs that share a bucket.
 
     ``members`` has ``bucket``, ``node``, ``n`` (shingles) and ``shared`` (how many others the node meets).
     """
     parts = checkpointed(members.select("node", F.col("node").alias("part")).distinct())
-    tried = None
-    centres = 1
-    for step in range(1 << 30):
+
+    def still_apart(members: DataFrame) -> DataFrame:
         now = members.join(parts, "node")
         split = now.groupBy("bucket").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low != _high")
-        now = checkpointed(now.join(split.select("bucket"), "bucket"))
-        if now.isEmpty():
-            return parts
-        # Typical members first: they are similar to most. Then those that are still apart.
-        order = F.col("shared").desc() if step < 2 else F.col("shared").asc()
-        centres = 1 if step < 2 else centres * 4
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(order, "node"))
-        chosen = now.withColumn("_rank", rank).where(F.col("_rank") <= centres)
-        chosen = checkpointed(chosen.select("bucket", F.col("node").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("n_a")))
+        return checkpointed(now.join(split.select("bucket"), "bucket"))
+
+    for _ in range(stars):
+        now = still_apart(members)
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("shared").desc(), "node"))
+        centre = now.withColumn("_rank", rank).where("_rank = 1")
+        centre = checkpointed(centre.select("bucket", F.col("node").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("n_a")))
         close = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
-        pairs = now.join(chosen, "bucket").where((F.col("part") != F.col("part_a")) & close)
-        pairs = pairs.select("a", F.col("node").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = checkpointed(pairs)
-        links = checkpointed(similar(pairs, texts, shingle_words, percent))
-        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        tried = both if tried is None else tried.union(both)
-        parts = _relabel(parts, links)
+        pairs = now.join(centre, "bucket").where((F.col("part") != F.col("part_a")) & close)
+        links = similar(checkpointed(pairs.select("a", F.col("node").alias("b")).distinct()), texts, shingle_words, percent)
+        parts = _relabel(parts, checkpointed(links))
         # A centre has met all others of its bucket.
-        members = now.drop("part").join(chosen.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
-    raise AssertionError("unreachable")
+        members = now.drop("part").join(centre.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
+    return _relabel(parts, checkpointed(remaining_links(still_apart(members), texts, shingle_words, percent)))
 
 
 def near_duplicates(
