@@ -12,9 +12,8 @@ from __future__ import annotations
 import argparse
 import uuid
 
-from pyspark.sql import SparkSession
-
 from marquee.plans.sync import COLLECTIONS, run_pass
+from marquee.session import build_session
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import path_exists
 from marquee.sources.catalog import read_catalog, read_table, table_path
@@ -32,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--compact", action="store_true", help="after the pass, fold each index's commits into a base")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("marquee-sync").getOrCreate()
+    spark = build_session(app_name="marquee-sync")
     initial = {}
     for name, key in (("index_log", "initial_log"), ("sync_state", "initial_state")):
         if path_exists(spark, table_path(args.base_dir, name)):

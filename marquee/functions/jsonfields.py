@@ -18,15 +18,13 @@ def is_json_object(body: Column) -> Column:
 
     ``json_object_keys`` finds the object but reads only the first value;
     parsing the text wrapped in ``[...]`` as an array rejects anything after it
-    (a second value makes the array longer, other text makes it invalid). The
-    strict ``try_parse_json`` also rejects single-quoted names, which the
-    lenient parsers accept; it refuses repeated keys, which are valid JSON.
+    (a second value makes the array longer, other text makes it invalid).
+    Single-quoted names are not JSON. There is no limit on the text's size.
     """
     keys = F.json_object_keys(body)
-    one_value = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
-    strict = F.try_parse_json(body).isNotNull()
-    repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    return F.coalesce(keys.isNotNull() & one_value & (strict | repeated), F.lit(False))
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    one_value = F.size(F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})) == 1
+    return F.coalesce(keys.isNotNull() & one_value, F.lit(False))
 
 
 def _allowed_top_level(index_name: Column) -> Column:
@@ -45,13 +43,17 @@ def unknown_fields(body: Column, index_name: Column) -> Column:
     """
     keys = F.json_object_keys(body)
     top = F.array_except(keys, _allowed_top_level(index_name))
-    nested_schema = "struct<" + ",".join(f"{k}:array<string>" for k in NESTED_ALLOWED_FIELDS) + ">"
+    nested_schema = "struct<" + ",".join(f"{k}:string" for k in NESTED_ALLOWED_FIELDS) + ">"
     parsed = F.from_json(body, nested_schema)
     parts = [top]
     for parent, allowed in NESTED_ALLOWED_FIELDS.items():
         allowed_arr = F.array(*[F.lit(a) for a in allowed])
+        # A mapping takes a single object like a list of one.
+        elements = F.when(F.ltrim(parsed[parent]).startswith("["), F.from_json(parsed[parent], "array<string>")).otherwise(
+            F.array(parsed[parent])
+        )
         per_element = F.transform(
-            F.coalesce(parsed[parent], F.array().cast("array<string>")),
+            F.coalesce(elements, F.array().cast("array<string>")),
             lambda x: F.transform(
                 F.coalesce(F.array_except(F.json_object_keys(x), allowed_arr), F.array().cast("array<string>")),
                 lambda k: F.concat(F.lit(parent + "."), k),

@@ -39,24 +39,21 @@ def parse_cursor_text(col: Column) -> Column:
     return F.when(is_cursor_text(col), F.try_to_timestamp(pinned)).otherwise(F.lit(None).cast("timestamp"))
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """The instant shifted so that rendering it in the session zone shows UTC wall-clock time."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
 def format_cursor_text(ts: Column) -> Column:
     """Render an instant as ``YYYY-MM-DD HH:MM:SS[.ffffff]+00:00`` in UTC.
 
-    The fraction is written with six digits and left out when it is zero.
+    The fraction is written with six digits and left out when it is zero. The
+    text is counted from the epoch, so clock changes of the session's time zone
+    have no part in it.
     """
-    wall = utc_wall_clock(ts)
-    seconds = F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(wall, "SSSSSS")
-    return F.concat(
-        seconds,
-        F.when(fraction == F.lit("000000"), F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
-        F.lit("+00:00"),
-    )
+    seconds = F.unix_seconds(ts)
+    day = F.floor(seconds / 86400).cast("int")
+    rest = seconds - day.cast("bigint") * 86400
+    micros = F.unix_micros(ts) - seconds * 1_000_000
+    clock = [F.floor(rest / 3600), F.floor(rest / 60) % 60, rest % 60]
+    fraction = F.when(micros == 0, F.lit("")).otherwise(F.format_string(".%06d", micros))
+    text = F.concat(F.date_from_unix_date(day).cast("string"), F.format_string(" %02d:%02d:%02d", *clock), fraction, F.lit("+00:00"))
+    return F.when(ts.isNotNull(), text)
 
 
 # Further text forms accepted in source timestamp columns, read as UTC wall-clock time.
@@ -68,5 +65,5 @@ def to_instant(col: Column) -> Column:
 
     Null when no form matches; a column that is already a timestamp is left to the caller.
     """
-    named = [F.from_utc_timestamp(F.try_to_timestamp(F.trim(col), F.lit(p)), F.current_timezone()) for p in NAMED_MONTH_PATTERNS]
+    named = [F.try_to_timestamp(F.concat(F.trim(col), F.lit(" Z")), F.lit(f"{p} X")) for p in NAMED_MONTH_PATTERNS]
     return F.coalesce(parse_cursor_text(col), *named)

@@ -207,3 +207,11 @@ def person_documents(cat: Catalog, persons: DataFrame | None = None) -> DataFram
         .where("valid")
         .select("id", F.col("full_name").alias("name"), "role", "film_ids")
     )
+
+
+def person_credit_documents(cat: Catalog) -> DataFrame:
+    """Person documents with ``credits``: each film together with the role held in it, sorted and distinct."""
+    pairs = cat.credit_links.groupBy("person_id").agg(F.sort_array(F.collect_set(F.struct("film_id", "role"))).alias("credits"))
+    none = F.array().cast("array<struct<film_id:string,role:string>>")
+    valid = persons_with_lists(cat).where("valid").select("id", F.col("full_name").alias("name"))
+    return valid.join(pairs.withColumnRenamed("person_id", "id"), "id", "left").select("id", "name", F.coalesce("credits", none).alias("credits"))

@@ -61,6 +61,11 @@ def genre_film_lookup(spark: SparkSession, base_dir: str, name: str = "Drama") -
     return docs.where(F.array_contains("genre", F.lit(name))).select("id", "title")
 
 
+def person_credit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person documents that keep each film together with the role held in it."""
+    return D.person_credit_documents(read_catalog(spark, base_dir))
+
+
 def person_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct credit between an existing person and an existing film, with names."""
     cat = read_catalog(spark, base_dir)

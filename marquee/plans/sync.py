@@ -172,7 +172,7 @@ def _run_collections(
     cursors: dict[str, dt.datetime],
     all_rows: DataFrame,
 ) -> None:
-    """Rebuild, write and advance each collection in turn from the pass's feed rows."""
+    """Rebuild and write each collection in turn from the pass's feed rows, then save all cursors."""
     for collection in collections:
         names = FEEDS_BY_COLLECTION[collection]
         rows = all_rows.where(F.col("feed").isin(names))
@@ -185,14 +185,17 @@ def _run_collections(
             store.ensure_index(collection)
             store.index_table(collection).upsert(new_rows)
             store.index_table(collection).compact_if_needed()
-        store.quarantine_table(collection).write(b.rejected.withColumn("written_by", F.lit(pass_id)))
+        store.quarantine(collection, ids, b.rejected.withColumn("written_by", F.lit(pass_id)))
         b.release()
         if stop_after == f"{collection}.index":
             raise PassStopped(stop_after)
-        marks = watermarks(spark, rows, {n: cursors[n] for n in names})
-        _save_state(store, marks, spark)
-        if stop_after == f"{collection}.cursors":
+        if stop_after == f"{collection}.cursors" and collection != collections[-1]:
             raise PassStopped(stop_after)
+    # One version for all feeds: a pass that stops before it starts again from the same cursors.
+    names = [n for c in collections for n in FEEDS_BY_COLLECTION[c]]
+    _save_state(store, watermarks(spark, all_rows, {n: cursors[n] for n in names}), spark)
+    if stop_after == f"{collections[-1]}.cursors":
+        raise PassStopped(stop_after)
 
 
 def _store(spark: SparkSession, base_dir: str, store_dir: str | None, purpose: str) -> SyncStore:

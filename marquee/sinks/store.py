@@ -54,6 +54,14 @@ class SyncStore:
     def quarantine_table(self, collection: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/quarantine/{collection}")
 
+    def quarantine(self, collection: str, checked: DataFrame, rejected: DataFrame) -> None:
+        """Replace what the quarantine says of the ``checked`` ids by ``rejected``; other ids stay listed."""
+        table = self.quarantine_table(collection)
+        if table.exists():
+            others = table.read().join(checked.select("id").distinct(), "id", "left_anti")
+            rejected = others.select(rejected.columns).unionByName(rejected)
+        table.write(rejected)
+
     def read_index(self, collection: str) -> DataFrame:
         """The collection's index as stored, or as the index log leaves it."""
         table = self.index_table(collection)

@@ -112,24 +112,24 @@ class StreamingCatalogSync:
             return latest.select("r.*")
         return rows.select(*schema.fieldNames())
 
-    def compact_landing(self, max_folders: int = 32) -> None:
+    def compact_landing(self, epoch_id: int, max_folders: int = 32) -> None:
         """Fold a source's landed batches into one base folder once more than ``max_folders`` are read.
 
         The base keeps one row per entity id (latest batch) and one row per
-        distinct link; older folders stay in place and are no longer read.
+        distinct link, and bears the number of the batch just handled, so every
+        earlier folder is covered. Those stay in place and are no longer read.
         """
         for name in SOURCES:
             folders = self._landing_folders(name)
             if len(folders) <= max_folders:
                 continue
             rows = self._landed_rows(name)
-            epoch = rows.agg(F.max("_epoch")).first()[0]
             schema = schemas.SOURCE_SCHEMAS[name]
             if name in ENTITY_SOURCES:
                 folded = rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), F.col("_epoch")).alias("r")).select("r.*")
             else:
                 folded = rows.groupBy(*schema.fieldNames()).agg(F.max("_epoch").alias("_epoch"))
-            target = f"{self.landing_path(name)}/base={epoch:012d}-{uuid.uuid4().hex[:8]}"
+            target = f"{self.landing_path(name)}/base={epoch_id:012d}-{uuid.uuid4().hex[:8]}"
             folded.write.mode("errorifexists").parquet(target)
 
     def catalog(self) -> Catalog:
@@ -139,6 +139,9 @@ class StreamingCatalogSync:
         new = {}
         for name in SOURCES:
             rows = batch.where(F.col("table") == name).select(f"{name}.*").withColumn("_epoch", F.lit(epoch_id).cast("long"))
+            if rows.isEmpty():
+                new[name] = rows
+                continue
             folder = f"{self.landing_path(name)}/batch={epoch_id:012d}-{uuid.uuid4().hex[:8]}"
             rows.write.mode("errorifexists").parquet(folder)
             new[name] = self.spark.read.parquet(folder)
@@ -146,7 +149,7 @@ class StreamingCatalogSync:
         fresh = catalog_from_frames(*[new[n].drop("_epoch") for n in SOURCES])
         for collection, ids in affected_ids(cat, fresh).items():
             self._rebuild(cat, collection, ids, epoch_id)
-        self.compact_landing(self.max_landing_folders)
+        self.compact_landing(epoch_id, self.max_landing_folders)
 
     def _rebuild(self, cat: Catalog, collection: str, ids: DataFrame, epoch_id: int) -> None:
         ids = persist_adaptive(ids.distinct())
@@ -156,7 +159,8 @@ class StreamingCatalogSync:
         new_rows = b.index_rows().withColumn("written_by", F.lit(f"batch-{epoch_id}"))
         gone = ids.select(F.col("id").alias("doc_id")).join(new_rows.select("doc_id"), "doc_id", "left_anti")
         self.store.index_table(collection).upsert(new_rows, delete_ids=gone, index_name=collection)
-        self.store.quarantine_table(collection).write(b.rejected.withColumn("written_by", F.lit(f"batch-{epoch_id}")))
+        self.store.index_table(collection).compact_if_needed()
+        self.store.quarantine(collection, ids, b.rejected.withColumn("written_by", F.lit(f"batch-{epoch_id}")))
         b.release()
         ids.unpersist()
 
