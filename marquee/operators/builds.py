@@ -117,9 +117,10 @@ def selected_ids(cat: Catalog, collection: str, cursors: dict | None = None) ->
     return tagged_feeds(cat, FEEDS_BY_COLLECTION[collection], cursors or epoch_cursors()).select("id").distinct()
 
 
-def full_build_docs(cat: Catalog, collection: str) -> DataFrame:
-    """Typed documents a first load of ``collection`` writes (not persisted)."""
-    c = restrict(cat, collection, selected_ids(cat, collection))
+def full_build_docs(cat: Catalog, collection: str, only: DataFrame | None = None) -> DataFrame:
+    """Typed documents a first load of ``collection`` writes (not persisted), or those with an ``id`` of ``only``."""
+    ids = selected_ids(cat, collection)
+    c = restrict(cat, collection, ids if only is None else ids.join(only, "id", "left_semi"))
     if collection == "movies":
         return D.movie_documents(c)
     if collection == "genres":

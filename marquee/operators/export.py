@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schemas import DOCUMENT_SCHEMAS
 
@@ -26,12 +27,47 @@ def as_index_rows(docs: DataFrame, collection: str) -> DataFrame:
 def canonical_json(document: Column, collection: str) -> Column:
     """A canonical rendering of document text for comparison as parsed JSON.
 
-    Parsing with the collection schema fixes key order and number format;
-    the sorted top-level key list is kept as well, so a missing field and a
-    null field still compare as different documents.
+    Parsing with the collection schema fixes key order and number format. What
+    the schema would hide is kept beside it: which keys there are, at the top
+    and in nested objects, and the text of a value that should be a number.
     """
     schema = DOCUMENT_SCHEMAS[collection]
     parsed = F.from_json(document, schema)
-    return F.concat(
-        F.to_json(parsed, JSON_OPTIONS), F.lit("|"), F.array_join(F.array_sort(F.json_object_keys(document)), ",")
+    hidden = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, T.DoubleType) or _holds_objects(f.dataType)}
+    parts = [parsed, F.array_sort(F.json_object_keys(document))]
+    if hidden:
+        texts = F.from_json(document, T.StructType([T.StructField(name, T.StringType()) for name in hidden]))
+        for name, kind in hidden.items():
+            if _holds_objects(kind):
+                keys = F.transform(F.from_json(texts[name], "array<string>"), lambda x: F.array_sort(F.json_object_keys(x)))
+                parts.append(keys)
+            else:
+                parts.append(F.when(parsed[name].isNull(), texts[name]))
+    return F.when(document.isNotNull(), F.to_json(F.struct(*[p.alias(f"p{i}") for i, p in enumerate(parts)]), JSON_OPTIONS))
+
+
+def _holds_objects(kind: T.DataType) -> bool:
+    return isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType)
+
+
+def canonical_document(document: Column, index_name: Column) -> Column:
+    """``canonical_json`` under the schema of the row's own index."""
+    return F.coalesce(*[F.when(index_name == F.lit(c), canonical_json(document, c)) for c in DOCUMENT_SCHEMAS])
+
+
+def document_status(indexed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Every document of either side, with the other columns of ``indexed`` and its ``status``.
+
+    ``missing``: only fresh; ``orphan``: only indexed; ``current``: in both and equal; ``stale``: in both and different.
+    """
+    keys = ["index_name", "doc_id"]
+    text = canonical_document(F.col("document"), F.col("index_name"))
+    others = [c for c in indexed.columns if c not in (*keys, "document")]
+    both = indexed.select(*keys, *others, text.alias("_old")).join(fresh.select(*keys, text.alias("_new")), keys, "full_outer")
+    status = (
+        F.when(F.col("_old").isNull(), "missing")
+        .when(F.col("_new").isNull(), "orphan")
+        .when(F.col("_new") == F.col("_old"), "current")
+        .otherwise("stale")
     )
+    return both.select(*keys, *others, status.alias("status"))

@@ -84,7 +84,8 @@ def change_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
         ("person", cat.persons, cat.credit_links, "person_id", "movie_person_work_since"),
     ):
         edited = C.own_changes(table, cursors[feed_name]).select("id", F.col("changed_at").alias("modified"))
-        counts = links.groupBy(F.col(key).alias("id")).agg(F.count_distinct("film_id").alias("n_films"))
+        linked = links.select(F.col(key).alias("id"), "film_id").join(edited, "id", "left_semi")
+        counts = linked.groupBy("id").agg(F.count_distinct("film_id").alias("n_films"))
         parts.append(
             edited.join(counts, "id", "left").select(
                 F.lit(entity).alias("entity"), "id", "modified", F.coalesce("n_films", F.lit(0)).alias("n_films")

@@ -39,7 +39,7 @@ from marquee.schemas import DOCUMENT_SCHEMAS
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import new_workspace
 from marquee.sources.catalog import Catalog, read_catalog, read_table
-from marquee.sources.state import FEEDS, FEEDS_BY_COLLECTION, cursor_table, epoch_cursors, read_cursors
+from marquee.sources.state import EPOCH, FEEDS, FEEDS_BY_COLLECTION, cursor_table, epoch_cursors, read_cursors
 
 COLLECTIONS = ["movies", "genres", "persons"]
 STEPS = [f"{c}.{s}" for c in COLLECTIONS for s in ("index", "cursors")]
@@ -49,6 +49,14 @@ class PassStopped(RuntimeError):
     """Raised by a pass asked to stop after a given step (to exercise restarts)."""
 
 
+class RejectedEntityError(ValueError):
+    """Raised by a fail-fast pass on the first entity that validation rejects."""
+
+    def __init__(self, collection: str, entity_id: str, reasons: list[str]):
+        super().__init__(f"{collection}: {entity_id} rejected ({', '.join(reasons)})")
+        self.entity_id = entity_id
+
+
 @dataclass
 class PassResult:
     pass_id: str
@@ -140,12 +148,18 @@ def run_pass(
     full: bool = False,
     stop_after: str | None = None,
     pass_id: str | None = None,
+    lookback: dt.timedelta = dt.timedelta(0),
+    fail_fast: bool = False,
 ) -> PassResult:
     """One sync pass over ``collections`` (default all three, in order).
 
     ``full`` starts from no state and empty indexes (a first load).
     ``stop_after`` names a step of ``STEPS`` after which the pass raises
     ``PassStopped``, leaving the store as a crash at that point would.
+    ``lookback`` selects from that long before each saved cursor, so that rows
+    committed late are found; no cursor moves back. ``fail_fast`` stops at a
+    collection with a rejected entity, before its index and any cursor is written;
+    otherwise rejected entities go to quarantine.
     """
     pass_id = pass_id or uuid.uuid4().hex
     collections = collections or COLLECTIONS
@@ -153,14 +167,20 @@ def run_pass(
     cursors = epoch_cursors() if full else read_cursors(spark, state)
     result = PassResult(pass_id, store, collections)
     # Every feed of the pass is computed once, from one read of the sources.
-    all_rows = persist_adaptive(tagged_feeds(cat, [f for c in collections for f in FEEDS_BY_COLLECTION[c]], cursors))
+    names = [f for c in collections for f in FEEDS_BY_COLLECTION[c]]
+    all_rows = persist_adaptive(tagged_feeds(cat, names, looking_back(cursors, lookback)))
     try:
-        _run_collections(spark, cat, store, collections, full, stop_after, pass_id, cursors, all_rows)
+        _run_collections(spark, cat, store, collections, full, stop_after, pass_id, cursors, all_rows, fail_fast)
     finally:
         all_rows.unpersist()
     return result
 
 
+def looking_back(cursors: dict[str, dt.datetime], lookback: dt.timedelta) -> dict[str, dt.datetime]:
+    """Cursors moved back by ``lookback``; one at the epoch already selects everything."""
+    return {name: since if since == EPOCH else since - lookback for name, since in cursors.items()}
+
+
 def _run_collections(
     spark: SparkSession,
     cat: Catalog,
@@ -171,6 +191,7 @@ def _run_collections(
     pass_id: str,
     cursors: dict[str, dt.datetime],
     all_rows: DataFrame,
+    fail_fast: bool,
 ) -> None:
     """Rebuild and write each collection in turn from the pass's feed rows, then save all cursors."""
     for collection in collections:
@@ -178,6 +199,10 @@ def _run_collections(
         rows = all_rows.where(F.col("feed").isin(names))
         ids = rows.select("id").distinct()
         b = build(cat, collection, ids)
+        bad = b.rejected.first() if fail_fast else None
+        if bad is not None:
+            b.release()
+            raise RejectedEntityError(collection, bad["id"], bad["reasons"])
         new_rows = b.index_rows().withColumn("written_by", F.lit(pass_id))
         if full:
             store.index_table(collection).replace_all(new_rows)
@@ -193,7 +218,8 @@ def _run_collections(
             raise PassStopped(stop_after)
     # One version for all feeds: a pass that stops before it starts again from the same cursors.
     names = [n for c in collections for n in FEEDS_BY_COLLECTION[c]]
-    _save_state(store, watermarks(spark, all_rows, {n: cursors[n] for n in names}), spark)
+    marks = watermarks(spark, all_rows, {n: cursors[n] for n in names})
+    _save_state(store, marks.withColumn("new_since", F.greatest("new_since", "old_since")), spark)
     if stop_after == f"{collections[-1]}.cursors":
         raise PassStopped(stop_after)
 
@@ -234,25 +260,33 @@ def persons_full_build(spark: SparkSession, base_dir: str, store_dir: str | None
     return _full_build(spark, base_dir, "persons", store_dir)
 
 
-def _incremental(spark: SparkSession, base_dir: str, collection: str, store_dir: str | None) -> DataFrame:
+def _incremental(
+    spark: SparkSession, base_dir: str, collection: str, store_dir: str | None, lookback: dt.timedelta
+) -> DataFrame:
     store = _store(spark, base_dir, store_dir, f"{collection}-sync")
-    res = run_pass(spark, read_catalog(spark, base_dir), store, [collection])
+    res = run_pass(spark, read_catalog(spark, base_dir), store, [collection], lookback=lookback)
     return res.index(collection)
 
 
-def movies_incremental_sync(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+def movies_incremental_sync(
+    spark: SparkSession, base_dir: str, store_dir: str | None = None, lookback: dt.timedelta = dt.timedelta(0)
+) -> DataFrame:
     """One resumable movies pass from the saved cursors into the current movies index."""
-    return _incremental(spark, base_dir, "movies", store_dir)
+    return _incremental(spark, base_dir, "movies", store_dir, lookback)
 
 
-def genres_incremental_sync(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+def genres_incremental_sync(
+    spark: SparkSession, base_dir: str, store_dir: str | None = None, lookback: dt.timedelta = dt.timedelta(0)
+) -> DataFrame:
     """One resumable genres pass from the saved cursors into the current genres index."""
-    return _incremental(spark, base_dir, "genres", store_dir)
+    return _incremental(spark, base_dir, "genres", store_dir, lookback)
 
 
-def persons_incremental_sync(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+def persons_incremental_sync(
+    spark: SparkSession, base_dir: str, store_dir: str | None = None, lookback: dt.timedelta = dt.timedelta(0)
+) -> DataFrame:
     """One resumable persons pass from the saved cursors into the current persons index."""
-    return _incremental(spark, base_dir, "persons", store_dir)
+    return _incremental(spark, base_dir, "persons", store_dir, lookback)
 
 
 def _all_indexes(res: PassResult, rebuilt_by: list[str] | None = None) -> DataFrame:
@@ -267,10 +301,12 @@ def _all_indexes(res: PassResult, rebuilt_by: list[str] | None = None) -> DataFr
     return out
 
 
-def catalog_sync_pass(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+def catalog_sync_pass(
+    spark: SparkSession, base_dir: str, store_dir: str | None = None, lookback: dt.timedelta = dt.timedelta(0)
+) -> DataFrame:
     """The whole pass: movies, genres, persons from one source snapshot and one state."""
     store = _store(spark, base_dir, store_dir, "catalog-sync")
-    res = run_pass(spark, read_catalog(spark, base_dir), store)
+    res = run_pass(spark, read_catalog(spark, base_dir), store, lookback=lookback)
     return _all_indexes(res)
 
 

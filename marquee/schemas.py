@@ -71,6 +71,15 @@ INDEX_LOG = T.StructType(
     ]
 )
 
+DELETION_LOG = T.StructType(
+    [
+        T.StructField("deletion_no", T.LongType()),
+        T.StructField("entity", T.StringType()),
+        T.StructField("entity_id", T.StringType()),
+        T.StructField("deleted_at", T.TimestampType()),
+    ]
+)
+
 SOURCE_SCHEMAS = {
     "film_work": FILM_WORK,
     "person": PERSON,
@@ -79,6 +88,7 @@ SOURCE_SCHEMAS = {
     "genre_film_work": GENRE_FILM_WORK,
     "sync_state": SYNC_STATE,
     "index_log": INDEX_LOG,
+    "deletion_log": DELETION_LOG,
 }
 
 ID_NAME = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])

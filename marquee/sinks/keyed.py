@@ -84,6 +84,10 @@ class KeyedTable:
             F.col("r.written_by").alias("written_by"),
         )
 
+    def read_commit(self, number: int) -> DataFrame:
+        """What one commit wrote: its documents, and ``deleted`` rows for the ids that it removed."""
+        return self.spark.read.parquet(self.commit_path(number))
+
     def _write(self, rows: DataFrame, base: bool) -> int:
         commits = self._commits()
         number = (commits[-1][0] + 1) if commits else 1

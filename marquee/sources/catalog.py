@@ -25,9 +25,9 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a source table with its fixed schema."""
-    return spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, snapshot: str = "") -> DataFrame:
+    """Read a source table with its fixed schema; ``snapshot`` is the suffix of another extract's tables."""
+    return spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(table_path(base_dir, name + snapshot))
 
 
 @dataclass(frozen=True)
@@ -151,12 +151,7 @@ def catalog_from_frames(
     )
 
 
-def read_catalog(spark: SparkSession, base_dir: str) -> Catalog:
-    """Read the five catalogue tables under ``base_dir``."""
-    return catalog_from_frames(
-        read_table(spark, base_dir, "film_work"),
-        read_table(spark, base_dir, "person"),
-        read_table(spark, base_dir, "genre"),
-        read_table(spark, base_dir, "person_film_work"),
-        read_table(spark, base_dir, "genre_film_work"),
-    )
+def read_catalog(spark: SparkSession, base_dir: str, snapshot: str = "") -> Catalog:
+    """Read the five catalogue tables under ``base_dir``, of the extract with suffix ``snapshot``."""
+    names = ("film_work", "person", "genre", "person_film_work", "genre_film_work")
+    return catalog_from_frames(*(read_table(spark, base_dir, name, snapshot) for name in names))

@@ -33,12 +33,17 @@ def accepted_log(log: DataFrame) -> DataFrame:
 
 
 def current_index(log: DataFrame) -> DataFrame:
-    """Current content of the indexes: ``index_name, doc_id, seq_no, sent_at, document``.
+    """Current content of the indexes: ``index_name, doc_id, seq_no, sent_at, document``."""
+    return latest_writes(accepted_log(log))
+
+
+def latest_writes(accepted: DataFrame) -> DataFrame:
+    """The last of the ``accepted`` writes per document.
 
     ``max_by`` is a declarative aggregate, so a document re-sent many times is
     reduced map-side before the shuffle.
     """
-    latest = accepted_log(log).groupBy("index_name", "doc_id").agg(
+    latest = accepted.groupBy("index_name", "doc_id").agg(
         F.max_by(F.struct("seq_no", "sent_at", "body"), F.col("seq_no")).alias("w")
     )
     return latest.select(
