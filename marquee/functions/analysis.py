@@ -15,10 +15,11 @@ added, so a very frequent token cannot skew anything.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,10 +77,10 @@ def strip_possessive(token: str) -> str:
     return token
 
 
-def _analyze(token: str) -> str | None:
+def _analyze(token: str, revised: bool) -> str | None:
     if token in _ENGLISH_STOP:
         return None
-    t = strip_possessive(porter.stem(token))
+    t = strip_possessive(porter.stem(token, revised))
     if t in _RUSSIAN_STOP:
         return None
     t = russian.stem(t)
@@ -88,48 +89,42 @@ def _analyze(token: str) -> str | None:
 
 # Terms already computed in this Python worker; a vocabulary grows slowly, so
 # nearly every token after the first batches is a lookup. Bounded in size.
-_TERMS: dict[str, str | None] = {}
+_TERMS: dict[tuple[str, bool], str | None] = {}
 _TERMS_LIMIT = 1 << 20
 
 
-def analyze_token(token: str) -> str | None:
-    """Term of one lower-cased token after the stop filter, or None when dropped."""
+def analyze_token(token: str, revised: bool = False) -> str | None:
+    """Term of one lower-cased token after the stop filter, or None when dropped.
+
+    ``revised`` takes the English stemmer with its later changes, as search engines do.
+    """
     try:
-        return _TERMS[token]
+        return _TERMS[token, revised]
     except KeyError:
         if len(_TERMS) >= _TERMS_LIMIT:
             _TERMS.clear()
-        term = _TERMS[token] = _analyze(token)
+        term = _TERMS[token, revised] = _analyze(token, revised)
         return term
 
 
-def _analyze_batch(tokens_batch: pd.Series) -> pd.Series:
-    """Analyze a batch of tokens; each distinct token is stemmed once."""
-    uniques = tokens_batch.dropna().unique()
-    mapping = {t: analyze_token(t) for t in uniques}
-    return tokens_batch.map(mapping)
-
+def _analyze_udf(revised: bool) -> Callable[[Column], Column]:
+    def analyze_batch(batch: pd.Series) -> pd.Series:
+        """Each distinct token of the batch is stemmed once."""
+        return batch.map({t: analyze_token(t, revised) for t in batch.dropna().unique()})
 
-# Marked non-deterministic only so that the optimizer evaluates it once: a
-# filter on its result would otherwise re-run it beside the projection.
-analyze_udf = F.pandas_udf(_analyze_batch, T.StringType()).asNondeterministic()
+    # Marked non-deterministic only so that the optimizer evaluates it once: a
+    # filter on its result would otherwise re-run it beside the projection.
+    return F.pandas_udf(analyze_batch, T.StringType()).asNondeterministic()
 
 
-def analyzed(token_df: DataFrame, token_col: str = "token", term_col: str = "term") -> DataFrame:
+def analyzed(token_df: DataFrame, token_col: str = "token", term_col: str = "term", revised: bool = False) -> DataFrame:
     """Rows of ``token_df`` that survive analysis, with their ``term``."""
     kept = without_english_stop_words(token_df, token_col)
-    with_term = kept.withColumn(term_col, analyze_udf(F.col(token_col)))
+    with_term = kept.withColumn(term_col, _analyze_udf(revised)(F.col(token_col)))
     return with_term.where(F.col(term_col).isNotNull() & (F.col(term_col) != ""))
 
 
-def analyze_text(text: str) -> list[str]:
-    """Terms of a driver-side parameter string, with the same chain as the jobs."""
-    import regex
-
-    pattern = regex.compile(TOKEN_PATTERN)
-    out = []
-    for tok in pattern.findall(text.lower()):
-        term = analyze_token(tok)
-        if term:
-            out.append(term)
-    return out
+def analyze_text(spark: SparkSession, text: str) -> list[str]:
+    """Terms of a parameter string, with the same chain as the jobs."""
+    found = spark.createDataFrame([(text,)], "text string").select(tokens(F.col("text")).alias("tokens")).first().tokens
+    return [term for token in found if (term := analyze_token(token))]

@@ -1,9 +1,9 @@
 """The Porter (1980) English suffix-stripping algorithm, for one lower-case token.
 
-Follows M.F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980,
-as the search engine's ``english`` stemmer applies it: tokens of one or two
-characters are left alone, ``-bli`` becomes ``-ble`` and ``-logi`` becomes
-``-log`` in step 2. Characters other than the five vowels (and ``y`` after a
+Follows M.F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980.
+Search engines apply it with its author's later changes: tokens of one or two
+characters are left alone, and in step 2 ``-bli`` becomes ``-ble`` and ``-logi``
+becomes ``-log``. ``stem`` gives either form. Characters other than the five vowels (and ``y`` after a
 consonant) count as consonants, so apostrophes and accented letters pass
 through as consonants.
 """
@@ -66,7 +66,7 @@ STEP2 = [
     ("enci", "ence"),
     ("anci", "ance"),
     ("izer", "ize"),
-    ("bli", "ble"),
+    ("abli", "able"),
     ("alli", "al"),
     ("entli", "ent"),
     ("eli", "e"),
@@ -81,8 +81,9 @@ STEP2 = [
     ("aliti", "al"),
     ("iviti", "ive"),
     ("biliti", "ble"),
-    ("logi", "log"),
 ]
+# The later changes to step 2.
+STEP2_REVISED = [("bli", "ble") if rule[0] == "abli" else rule for rule in STEP2] + [("logi", "log")]
 STEP3 = [
     ("icate", "ic"),
     ("ative", ""),
@@ -125,6 +126,7 @@ def _by_penultimate(rules):
 
 
 _STEP2 = _by_penultimate(STEP2)
+_STEP2_REVISED = _by_penultimate(STEP2_REVISED)
 _STEP3 = _by_penultimate(STEP3)
 _STEP4 = _by_penultimate(STEP4)
 
@@ -193,13 +195,13 @@ def _step5(w: str) -> str:
     return w
 
 
-def stem(word: str) -> str:
-    """Porter stem of a lower-case token; tokens of one or two characters are returned as is."""
-    if len(word) <= 2:
+def stem(word: str, revised: bool = False) -> str:
+    """Porter stem of a lower-case token: as published, or with the later changes (``revised``)."""
+    if revised and len(word) <= 2:
         return word
     w = _step1ab(word)
     w = _step1c(w)
-    w = _mapped(w, _STEP2)
+    w = _mapped(w, _STEP2_REVISED if revised else _STEP2)
     w = _mapped(w, _STEP3)
     w = _step4(w)
     return _step5(w)

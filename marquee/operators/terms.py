@@ -44,12 +44,15 @@ def _tagged(field: str) -> Callable:
     return lambda v, i: F.struct(F.lit(field).alias("field"), i.alias("element"), v.alias("text"))
 
 
-def term_rows(docs: DataFrame, collection: str) -> DataFrame:
-    """``id, field, element, position, term`` for every surviving token of every text field."""
+def term_rows(docs: DataFrame, collection: str, revised: bool = False) -> DataFrame:
+    """``id, field, element, position, term`` for every surviving token of every text field.
+
+    ``revised`` takes the English stemmer with its later changes.
+    """
     toks = field_values(docs, collection).select(
         "id", "field", "element", F.posexplode(tokens(F.col("text"))).alias("position", "token")
     )
-    return analyzed(toks).select("id", "field", "element", F.col("position").cast("int").alias("position"), "term")
+    return analyzed(toks, revised=revised).select("id", "field", "element", F.col("position").cast("int").alias("position"), "term")
 
 
 def term_table(docs: DataFrame, collection: str) -> DataFrame:

@@ -64,7 +64,7 @@ def distinct_terms_estimate(spark: SparkSession, base_dir: str, rsd: float = 0.0
 
 def films_matching_term(spark: SparkSession, base_dir: str, word: str = "lighthouse") -> DataFrame:
     """Movie documents holding the analyzed ``word`` in any text field, with fields and frequency."""
-    terms = analyze_text(word)
+    terms = analyze_text(spark, word)
     if not terms:
         return spark.createDataFrame([], "id string, fields array<string>, freq int")
     rows = term_rows(D.movie_documents(read_catalog(spark, base_dir)), "movies").where(F.col("term") == F.lit(terms[0]))
@@ -81,22 +81,19 @@ def nested_credit_filter(
     Both conditions hold on the same element of ``actors``. With ``actor_id``
     None, any actor whose name holds the term qualifies.
     """
-    terms = analyze_text(word)
+    terms = analyze_text(spark, word)
     if not terms:
         return spark.createDataFrame([], "id string, title string")
-    docs = D.movie_documents(read_catalog(spark, base_dir)).select("id", "title", "actors")
-    credits = docs.select("id", F.posexplode("actors").alias("element", "actor")).select(
-        "id", "element", F.col("actor.id").alias("actor_id"), F.col("actor.name").alias("name")
-    )
+    docs = D.movie_documents(read_catalog(spark, base_dir))
+    credits = docs.select("id", "title", F.explode("actors").alias("actor"))
     if actor_id is not None:
-        credits = credits.where(F.col("actor_id") == F.lit(actor_id.strip().lower()))
-    toks = token_rows(credits, "id", {"actors.name": F.col("name")}, extra=[F.col("element")])
-    hits = analyzed(toks).where(F.col("term") == F.lit(terms[0])).select("id").distinct()
-    return docs.join(hits, "id", "left_semi").select("id", "title")
+        credits = credits.where(F.col("actor.id") == F.lit(actor_id.strip().lower()))
+    toks = token_rows(credits, "id", {"actors.name": F.col("actor.name")}, extra=[F.col("title")])
+    return analyzed(toks).where(F.col("term") == F.lit(terms[0])).select("id", "title").distinct()
 
 
 def ru_en_analysis_parity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Terms of every text field of the three full builds under the declared ``ru_en`` chain.
+    """Terms of every text field of the three full builds, as a search engine's ``ru_en`` analyzer gives them.
 
     ``index_name, doc_id, field, element, position, term``: ``element`` is the
     list index for list fields, ``position`` the token index within the value.
@@ -104,7 +101,7 @@ def ru_en_analysis_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = read_catalog(spark, base_dir)
     out = None
     for c in ("movies", "genres", "persons"):
-        rows = term_rows(full_build_docs(cat, c), c).select(
+        rows = term_rows(full_build_docs(cat, c), c, revised=True).select(
             F.lit(c).alias("index_name"), F.col("id").alias("doc_id"), "field", "element", "position", "term"
         )
         out = rows if out is None else out.unionByName(rows)

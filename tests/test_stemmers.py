@@ -32,14 +32,20 @@ def test_porter(word, expected):
     assert porter.stem(word) == expected
 
 
-def test_porter_leaves_short_tokens():
-    assert porter.stem("as") == "as"
-    assert porter.stem("is") == "is"
+# Word -> stem as published, stem with the later changes.
+PORTER_FORMS = {
+    "is": ("i", "is"),
+    "as": ("a", "as"),
+    "s": ("", "s"),
+    "possibly": ("possibli", "possibl"),
+    "conformably": ("conform", "conform"),
+    "archaeology": ("archaeologi", "archaeolog"),
+}
 
 
-def test_porter_engine_variants():
-    assert porter.stem("possibly") == "possibl"
-    assert porter.stem("archaeology") == "archaeolog"
+@pytest.mark.parametrize("word", PORTER_FORMS)
+def test_porter_as_published_and_revised(word):
+    assert (porter.stem(word), porter.stem(word, revised=True)) == PORTER_FORMS[word]
 
 
 RUSSIAN_CASES = {
@@ -78,7 +84,13 @@ def test_possessive_runs_after_the_english_stemmer():
     assert strip_possessive("river’s") == "river"
 
 
-def test_chain_drops_stop_words_and_keeps_mixed_text():
+def test_chain_drops_stop_words_and_keeps_mixed_text(spark):
     assert analyze_token("the") is None
     assert analyze_token("между") is None
-    assert analyze_text("The Lighthouse и Маяки") == ["lighthous", "маяк"]
+    assert analyze_text(spark, "The Lighthouse и Маяки") == ["lighthous", "маяк"]
+
+
+def test_terms_of_whole_sentences(spark):
+    english = "The archaeologist's daughters were quietly hoping for possible relations."
+    assert analyze_text(spark, english) == ["archaeologist'", "daughter", "were", "quietli", "hope", "possibl", "relat"]
+    assert analyze_text(spark, "Старинные книги не были на красивых ёлках") == ["старин", "книг", "красив", "елк"]
