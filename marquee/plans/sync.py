@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,13 +167,14 @@ def run_pass(
     state = None if full else store.read_state()
     cursors = epoch_cursors() if full else read_cursors(spark, state)
     result = PassResult(pass_id, store, collections)
-    # Every feed of the pass is computed once, from one read of the sources.
     names = [f for c in collections for f in FEEDS_BY_COLLECTION[c]]
-    all_rows = persist_adaptive(tagged_feeds(cat, names, looking_back(cursors, lookback)))
-    try:
-        _run_collections(spark, cat, store, collections, full, stop_after, pass_id, cursors, all_rows, fail_fast)
-    finally:
-        all_rows.unpersist()
+    # Several collections share one read of the sources. A single one reads only the columns and rows it needs.
+    with cat.read_once() if len(collections) > 1 else nullcontext(cat) as tables:
+        all_rows = persist_adaptive(tagged_feeds(tables, names, looking_back(cursors, lookback)))
+        try:
+            _run_collections(spark, tables, store, collections, full, stop_after, pass_id, cursors, all_rows, fail_fast)
+        finally:
+            all_rows.unpersist()
     return result
 
 

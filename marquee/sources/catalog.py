@@ -9,6 +9,8 @@ validation).
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from marquee import schemas
 from marquee.functions.ids import norm_id
 from marquee.functions.times import to_instant
+from marquee.operators.caching import persist_adaptive
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -60,6 +63,17 @@ class Catalog:
             self.hot[(table, key)] = hot_keys(links, key, hot_key_rows(spark)) if split_needed(spark) else []
         return self.hot[(table, key)]
 
+    @contextmanager
+    def read_once(self) -> Iterator["Catalog"]:
+        """The catalogue with every table kept from its first read until the block ends."""
+        names = ("films", "persons", "genres", "credit_links", "genre_links")
+        kept = {name: persist_adaptive(getattr(self, name)) for name in names}
+        try:
+            yield replace(self, **kept)
+        finally:
+            for table in kept.values():
+                table.unpersist()
+
     def with_films(self, films: DataFrame) -> "Catalog":
         return replace(self, films=normalize_films(films))
 

@@ -1,6 +1,7 @@
 """Invariants of the resumable sync on sf0.001."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,22 @@ def test_restart_after_any_write_ends_as_an_uninterrupted_pass(spark, sf0001, sc
     assert _state(store) == _state(uninterrupted)
 
 
+def test_a_pass_reads_every_source_row_once(spark, sf0001, scratch):
+    cat = read_catalog(spark, sf0001)
+    keys = {"films": "id", "persons": "id", "genres": "id", "credit_links": "film_id", "genre_links": "film_id"}
+    read = {name: spark.sparkContext.accumulator(0) for name in keys}
+
+    def counted(name, key):
+        def seen(value):
+            read[name].add(1)
+            return value
+
+        return getattr(cat, name).withColumn(key, F.udf(seen, "string").asNondeterministic()(key))
+
+    sync.run_pass(spark, replace(cat, **{n: counted(n, k) for n, k in keys.items()}), _store(spark, sf0001, os.path.join(scratch, "once")))
+    assert {n: a.value for n, a in read.items()} == {n: getattr(cat, n).count() for n in keys}
+
+
 @pytest.mark.parametrize("dataset", ["sf0001", "odd"])
 def test_second_pass_rewrites_only_the_last_batches_and_changes_nothing(spark, request, dataset):
     out = sync.sync_replay_idempotence(spark, request.getfixturevalue(dataset))
