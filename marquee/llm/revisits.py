@@ -68,7 +68,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = found.select("row", F.col("source.row").alias("source"), outcome.alias("outcome"))
 
     stored = rows.where("kind = 'response'").select(F.col("row").alias("source"), F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), F.col("payload").alias("body"))
-    done = rows.join(found, "row", "left").join(stored, "source", "left")
+    # Responses keep their own payload, so only the revisits' side of the joins moves.
+    is_full = F.col("kind").eqNullSafe("response")
+    done = rows.where(~is_full).join(found, "row", "left").join(stored, "source", "left")
+    done = done.unionByName(rows.where(is_full), allowMissingColumns=True)
     good = F.col("outcome").isin("resolved", "unchecked")
     update = F.map_filter("headers", lambda k, _: ~k.isin(*NOT_UPDATED))
     kept = F.map_filter("stored", lambda k, _: ~F.map_contains_key(update, k))
