@@ -36,13 +36,16 @@ CONTAINERS = frozenset(
     "html head title body main article section div nav header footer aside form menu dialog template noscript svg button select textarea iframe table ul ol".split()
 )
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup tt u var wbr".split())
-#: Elements, and words in their class, id or role, that never hold the main text.
+#: Elements, and names in their class, id or role, that never hold the main text.
 NOT_TEXT = frozenset("head title nav footer aside form menu dialog template noscript svg button select textarea iframe".split())
 NOT_TEXT_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb
     breadcrumbs masthead header footer cookie cookies consent notice notices popup modal newsletter subscribe share social related
-    comment comments disqus widget login""".split()
+    comment comments disqus widget login site-header site-footer site-navigation main-navigation main-nav nav-menu cookie-banner
+    cookie-notice cookie-consent share-buttons social-share related-posts comment-list comments-area newsletter-signup""".split()
 )
+#: Elements around the text, whose names speak of the layout: a body with the class "sidebar" has one.
+AROUND_TEXT = frozenset("html body main article".split())
 
 Block = tuple[tuple[str, ...], str, int]
 
@@ -82,7 +85,8 @@ def blocks(page: str, opened: Counter[str] | None = None) -> Iterator[Block]:
             same = [i for i, element in enumerate(path) if element.partition(".")[0] == tag]
             del path[same[-1] if same else len(path) :]
         elif not attributes.endswith("/"):
-            names = sorted({n for value in _NAMED.findall(attributes) for n in re.findall(r"[a-z]+", html.unescape(value).lower())})
+            # Numbers tell pages apart, not templates; dots and slashes separate the parts of a path.
+            names = sorted({re.sub(r"\d+", "0", re.sub(r"[./_]", "-", n)) for value in _NAMED.findall(attributes) for n in html.unescape(value).lower().split()})
             path.append(".".join([tag, *names]))
             if opened is not None:
                 opened["/".join(path)] += 1
@@ -94,7 +98,8 @@ def _named_apart(path: tuple[str, ...]) -> bool:
     inside = False
     for element in path:
         tag, *names = element.split(".")
-        if tag in NOT_TEXT or not NOT_TEXT_NAMES.isdisjoint(names) or (tag == "header" and not inside):
+        named = tag not in AROUND_TEXT and not NOT_TEXT_NAMES.isdisjoint(names)
+        if tag in NOT_TEXT or named or (tag == "header" and not inside):
             return True
         inside = inside or tag in ("article", "main")
     return False

@@ -13,6 +13,14 @@ def test_template_slots_are_told_apart(spark):
     assert found == {**{i: f"Story number {i}&more ends" for i in range(5)}, 9: "", 10: "Big news <now>"}
 
 
+def test_names_of_the_layout_leave_the_text(spark):
+    page = '{}<div class="no-comments"><p>A story</div><div class="wide comments">nice!</div>'
+    around = ['<body class="has-sidebar">', '<body class="sidebar">', '<html id="menu"><body>', '<main class="widget">', '<body><article class="post no-comments ad">']
+    rows = [(i, f"http://{i}.example/", page.format(a)) for i, a in enumerate(around)]
+    found = templates.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert [r.text for r in found] == ["A story"] * len(around)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     schema = "record_id string, url string, captured_at timestamp, kind string, headers map<string,string>, payload string"
     rows = [
