@@ -4,9 +4,11 @@ Every container element of a page (``div``, ``nav``, ``article`` ...) is a token
 named by its path. Tokens of a host that occur equally often on each of its
 pages form an equivalence class; a class with several tokens on several pages
 is part of the template, and the tokens' paths nest the classes. What lies
-between template tokens are slots. A slot that holds the same text on
-every page, or mostly links, belongs to the template too; so does one whose
-element names say what it is, such as a footer. The text of the others is kept.
+between template tokens are slots. A slot that holds mostly links belongs to the
+template too; so does one with the same text on at least half of the host's
+pages, and one whose element names say what it is, such as a footer. The text of
+the others is kept. Pages with equal text count once, so copies of an article
+don't pass for a template.
 
 The vectors of occurrences are never gathered: a token's is a sum of hashes
 over the pages, so a host with a third of all pages costs no more memory.
@@ -18,6 +20,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -119,42 +122,55 @@ def main_text(page: str, template: dict[str, bool]) -> str:
     return " ".join(text for inside, text in kept if inside == best)
 
 
-def host_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+def host_templates(pages: DataFrame, min_pages: int = 3, share: float = 0.5) -> DataFrame:
     """For every ``host`` with a template: ``pages`` and ``slots``, the template's paths and whether each is dropped.
 
-    ``pages`` has ``host``, ``page`` (a number) and ``html``.
+    ``pages`` has ``host``, ``page`` (a number) and ``html``. A text that never
+    changes is dropped where it is on ``min_pages`` different pages and on a
+    ``share`` of all different pages of the host.
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["host", "page", "path", "times", "chars", "linked", "words"]
+        names = ["host", "page", "path", "times", "chars", "linked", "words", "content"]
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 found = []
                 for host, page, source in zip(*(c.to_pylist() for c in part.columns)):
                     times, chars, linked, words = Counter(), Counter(), Counter(), {}
+                    content = blake2b(digest_size=8)
                     for path, text, links in blocks(source or "", times):
                         at = "/".join(path)
                         chars[at] += len(text)
                         linked[at] += links
-                        words[at] = words.get(at, 0) ^ crc32(text.encode("utf-8", "replace"))
-                    found += [(host, page, t, n, chars[t], linked[t], words.get(t, 0)) for t, n in times.items()]
+                        written = text.encode("utf-8", "replace")
+                        words[at] = words.get(at, 0) ^ crc32(written)
+                        content.update(written + b"\n")
+                    # The empty path stands for the page itself.
+                    if words:
+                        times[""] = 1
+                    whole = int.from_bytes(content.digest(), "big", signed=True)
+                    found += [(host, page, t, n, chars[t], linked[t], words.get(t, 0), whole) for t, n in times.items()]
                 if found:
                     yield pa.record_batch([pa.array(c) for c in zip(*found)], names=names)
 
-    schema = "host string, page bigint, path string, times bigint, chars bigint, linked bigint, words bigint"
+    schema = "host string, page bigint, path string, times bigint, chars bigint, linked bigint, words bigint, content bigint"
     found = pages.select("host", "page", "html").mapInArrow(tokens, schema)
-    token = found.groupBy("host", "path").agg(
+    every = found.groupBy("host", "path").agg(
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
         F.count("*").alias("on"),
         F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"),
         (F.min("words") == F.max("words")).alias("same"),
+        F.count_distinct("content").alias("different"),
     )
+    every = checkpointed(every)
+    token, hosts = every.where("path != ''"), every.where("path = ''").select("host", F.col("different").alias("_all"))
     classes = token.groupBy("host", "vector").agg(F.count("*").alias("tokens"))
-    valid = token.join(classes, ["host", "vector"]).where((F.col("tokens") > 1) & (F.col("on") >= min_pages))
+    valid = token.join(classes, ["host", "vector"]).where((F.col("tokens") > 1) & (F.col("on") >= min_pages)).join(hosts, "host")
+    common = (F.col("different") >= min_pages) & (F.col("different") >= share * F.col("_all"))
     links = 2 * F.col("linked") > F.col("chars")
     # Texts that never change say nothing where all pages are copies of one.
-    slots = valid.where("chars > 0").groupBy("host").agg(F.max("on").alias("pages"), (~F.every("same")).alias("varied"), F.collect_list(F.struct("path", "same", links.alias("links"))).alias("found"))
+    slots = valid.where("chars > 0").groupBy("host").agg(F.max("on").alias("pages"), (~F.every("same")).alias("varied"), F.collect_list(F.struct("path", (F.col("same") & common).alias("same"), links.alias("links"))).alias("found"))
     article = r"(^|/)(article|main)([./]|$)"
     dropped = F.transform("found", lambda s: F.struct(s["path"], ~s["path"].rlike(article) & (s["links"] | (s["same"] & F.col("varied")))))
     return slots.select("host", F.map_from_entries(dropped).alias("slots"), "pages")

@@ -21,6 +21,14 @@ def test_names_of_the_layout_leave_the_text(spark):
     assert [r.text for r in found] == ["A story"] * len(around)
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    page = '<body><div class="top">Our shop</div><div class="{0}a"><div class="{0}b"><p>{1}</div></div></body>'
+    rows = [(i, f"http://shop.example/{i}", page.format("", f"Story {i}")) for i in range(8)]
+    rows += [(i, f"http://shop.example/{i}", page.format("guest-", "A guest's story")) for i in range(8, 13)]
+    found = {r.page_id: r.text for r in templates.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {i: f"Story {i}" if i < 8 else "A guest's story" for i in range(13)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     schema = "record_id string, url string, captured_at timestamp, kind string, headers map<string,string>, payload string"
     rows = [
