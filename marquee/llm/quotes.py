@@ -5,6 +5,7 @@ itself a message, one level up, so both are described alike: by a hash of the
 whole body with its own quotes, of the own text alone, and of each own paragraph.
 A quote is joined to the earliest message with the same whole body, else the
 same own text, else the same paragraph; the most complete match is the parent.
+If no such message is known, what the quote itself quotes is looked up, and so on.
 Each hash leads to one message, so a phrase that everyone writes makes no pairs.
 
 Following parents gives conversations; their messages keep only their own text.
@@ -56,22 +57,46 @@ def passages(text: str) -> list[tuple[int, int]]:
     return [(0, _key(f"{own}\n{below}")), (1, _key(own)), *((2, k) for k in sorted({_key(p) for p in paragraphs}))]
 
 
+def _level(line: str) -> int:
+    found = _LEVEL.match(line)
+    return line.count(">", 0, found.end()) if found else 0
+
+
+def quoted_passages(text: str) -> list[tuple[int, int, int]]:
+    """The passages of everything a message quotes, each after its quote level."""
+    found = []
+    level, rest = 1, split_quotes(text)[1]
+    while True:
+        lines = rest.splitlines()
+        levels = [_level(line) for line in lines]
+        skipped = min((n for n, line in zip(levels, lines) if line.strip(" >\t")), default=None)
+        if skipped is None:
+            return found
+        if skipped:
+            # Levels without words are left out in one step.
+            marks = re.compile(r"(?:[ \t]*+>[ ]?+){%d}" % skipped)
+            rest = "\n".join(marks.sub("", line, count=1) if n >= skipped else "" for n, line in zip(levels, lines))
+            level += skipped
+        found += [(level, part, key) for part, key in passages(rest)]
+        level, rest = level + 1, split_quotes(rest)[1]
+
+
 def _described(messages: DataFrame) -> DataFrame:
     """``row``, ``own``, and the ``said`` and ``quoted`` passages of every message."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct({"part": pa.int32(), "key": pa.int64()}))
+        part, key = ("part", pa.int32()), ("key", pa.int64())
+        passage, quote = pa.list_(pa.struct([part, key])), pa.list_(pa.struct([("level", pa.int32()), part, key]))
         for batch in batches:
             own, said, quoted = [], [], []
             for text in batch.column(1).to_pylist():
-                mine, theirs = split_quotes(text or "")
-                own.append(mine)
+                own.append(split_quotes(text or "")[0])
                 said.append([{"part": p, "key": k} for p, k in passages(text or "")])
-                quoted.append([{"part": p, "key": k} for p, k in passages(theirs)])
-            yield pa.record_batch([batch.column(0), pa.array(own, pa.string()), pa.array(said, kind), pa.array(quoted, kind)], names=["row", "own", "said", "quoted"])
+                quoted.append([{"level": n, "part": p, "key": k} for n, p, k in quoted_passages(text or "")])
+            yield pa.record_batch([batch.column(0), pa.array(own, pa.string()), pa.array(said, passage), pa.array(quoted, quote)], names=["row", "own", "said", "quoted"])
 
-    kind = "array<struct<part:int,key:bigint>>"
-    return messages.select("row", "text").mapInArrow(run, f"row bigint, own string, said {kind}, quoted {kind}")
+    schema = "row bigint, own string, said array<struct<part:int,key:bigint>>, quoted array<struct<level:int,part:int,key:bigint>>"
+    return messages.select("row", "text").mapInArrow(run, schema)
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", sent_col: str = "sent") -> DataFrame:
@@ -94,17 +119,19 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     said = described.select(when.alias("when"), F.explode("said").alias("s")).select("when", "s.*")
     first = checkpointed(said.groupBy("part", "key").agg(F.min("when").alias("first")).join(asked, ["part", "key"]))
     found = attach(quotes, first, ["part", "key"], size="asked", spread="row").where("first < when")
-    parents = found.groupBy("row").agg(F.min(F.struct("part", F.col("first.row").alias("parent"))).alias("best"))
+    parents = found.groupBy("row").agg(F.min(F.struct("level", "part", F.col("first.row").alias("parent"))).alias("best"))
 
     # Each round doubles how far a message looks up; links go to earlier messages only, so there is no circle.
-    up = checkpointed(parents.select("row", F.col("best.parent").alias("top"), F.lit(1).alias("depth")))
+    # Messages that have reached the top take no further part but as steps for others.
+    up = checkpointed(parents.select("row", F.col("best.parent").alias("top"), F.lit(1).alias("depth"), F.lit(True).alias("moved")))
     while True:
         above = up.select(F.col("row").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
-        further = up.join(above, "top", "left")
-        moved = checkpointed(further.select("row", F.coalesce("_top", "top").alias("top"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_top").isNotNull().alias("moved")))
-        up = moved.drop("moved")
-        if moved.where("moved").isEmpty():
+        further = up.where("moved").join(above, "top", "left")
+        further = further.select("row", F.coalesce("_top", "top").alias("top"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_top").isNotNull().alias("moved"))
+        up = checkpointed(up.where("not moved").unionByName(further))
+        if up.where("moved").isEmpty():
             break
+    up = up.drop("moved")
 
     names = described.select(F.col("row").alias("_row"), F.col("id").alias("_id"))
     linked = described.select("row", "id", "sent", "own").join(parents.select("row", "best.parent"), "row", "left").join(up, "row", "left")

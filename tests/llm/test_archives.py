@@ -64,3 +64,15 @@ def test_conversations_follow_quotes(spark):
         "m1": (None, "m1", 0), "m2": ("m1", "m1", 1), "m3": ("m2", "m1", 2), "m4": (None, "m4", 0), "m5": (None, "m5", 0), "m6": (None, "m6", 0),
     }
     assert found["m2"].text == "Yes, at noon." and found["m3"].position == 3
+
+
+def test_a_missing_message_is_skipped(spark):
+    rows = [
+        ("a", "Who has the key?", 1),
+        ("c", "Thanks!\n> I left it at the desk.\n> > Who has the key?", 2),
+        ("d", "Same here.\n>>> Who has the key?", 3),
+        ("e", "Found.\n> Thanks!\n>> I left it at the desk.\n>>> Who has the key?", 4),
+        ("f", "Deep\n" + "> " * 50_000 + "end\n> >", 5),
+    ]
+    found = quotes.conversations(spark.createDataFrame(rows, "message_id string, text string, sent int")).collect()
+    assert {r.message_id: (r.parent_id, r.conversation_id) for r in found} == {"a": (None, "a"), "c": ("a", "a"), "d": ("a", "a"), "e": ("c", "a"), "f": (None, "f")}
