@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from marquee.llm.common import numbered
 from marquee.sinks.tables import new_workspace
 
 #: A document with at least this toxicity score is left out.
@@ -28,9 +29,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group stays; documents without identifier are not compared away."""
-    found = near_dedup.near_duplicates(docs, shingle_words=5, percent=80)
-    return docs.join(found.where("not kept and doc_id is not null").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group stays: the one with the smallest identifier, null last."""
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows, shingle_words=5, percent=80, id_col="_row").select("_row", "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row").alias("first")
+    stay = groups.join(rows.select("_row", first), "_row").groupBy("component_id").agg(F.min("first").alias("first"))
+    return rows.join(stay.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

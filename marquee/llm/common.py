@@ -20,6 +20,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame, row_col: str = "_row") -> DataFrame:
+    """``df`` with a unique number for every row, written once so that later jobs find the same numbers."""
+    return checkpointed(df.withColumn(row_col, F.monotonically_increasing_id()))
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str, spread: str, heavy: int = 1024) -> DataFrame:
     """Left-join ``table`` (one row per ``keys``) to ``rows`` when a few keys may hold most rows.
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import WHITE_SPACE, WORD, attach, checkpointed
+from marquee.llm.common import WHITE_SPACE, WORD, attach, checkpointed, numbered
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
@@ -68,15 +68,26 @@ def mix(
     block_words: int = 16,
     shard_rows: int = 100_000,
     seed: int = 1,
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per document: identifier, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` words.
 
     Null and empty texts have no words and give none. A null source is a source
     like any other. Reruns give the same result.
+
+    Where identifiers are null or repeated, ``row_col`` names a column of unique
+    numbers that tells the rows apart. It is returned too.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    own = [] if row_col is None else [F.col(row_col).alias("_row"), F.xxhash64(text).alias("_text")]
+
+    def drawn(number: int) -> Column:
+        by_id = F.xxhash64("_id", F.lit(number))
+        return F.when(F.col("_id").isNull(), F.xxhash64("_text", F.lit(number))).otherwise(by_id) if own else by_id
+
     rows = checkpointed(
         docs.select(
+            *own,
             F.col(id_col).alias("_id"),
             F.col(source_col).cast("string").alias("source"),
             F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_key"),
@@ -88,31 +99,33 @@ def mix(
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("bigint")
     sources = checkpointed(apportion(sources.withColumn("_all", blocks), [], "_key", "target", "_all", "_blocks").drop("_all", "source"))
 
-    rows = attach(rows, sources, ["_key"], size="_rows", spread="_id")
-    rows = rows.withColumn("_shard", F.pmod(F.xxhash64("_id", F.lit(seed)), F.ceil(F.col("_rows") / shard_rows)))
+    spread = "_row" if own else "_id"
+    rows = attach(rows, sources, ["_key"], size="_rows", spread=spread)
+    rows = rows.withColumn("_shard", F.pmod(drawn(seed), F.ceil(F.col("_rows") / shard_rows)))
     held = rows.groupBy("_key", "_shard").agg(F.sum("size").alias("_words"), F.first("_blocks").alias("_blocks"), F.count("*").alias("_held"))
     quotas = checkpointed(apportion(held, ["_key"], "_shard", "_words", "_blocks", "_quota").drop("_blocks"))
 
-    order = Window.partitionBy("_key", "_shard").orderBy(F.xxhash64("_id", F.lit(seed + 1)), "_id", "size")
+    order = Window.partitionBy("_key", "_shard").orderBy(drawn(seed + 1), "_id", "size", *(["_text", "_row"] if own else []))
     rows = rows.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = attach(rows, quotas, ["_key", "_shard"], size="_held", spread="_id")
+    rows = attach(rows, quotas, ["_key", "_shard"], size="_held", spread=spread)
     words = F.greatest("_words", F.lit(1))
     wanted = F.least(F.col("_quota") * block_words, F.col("_words") * max_repeats)
     cut = wanted % words
     part = F.least("_end", cut) - F.least(F.col("_end") - F.col("size"), cut)
     taken = F.floor(wanted / words) * F.col("size") + part
-    return rows.select(F.col("_id").alias(id_col), "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    key = [F.col("_row").alias(row_col)] if own else []
+    return rows.select(*key, F.col("_id").alias(id_col), "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, with all its columns.
 
     Where the mix cuts a document, its last copy has only the first words.
-    Rows that share an identifier share the decision.
+    Every row has a decision of its own, also where identifiers are null or repeated.
     """
-    taken = mix(docs, id_col=id_col, text_col=text_col, **options).groupBy(F.col(id_col).alias("_id"))
-    taken = taken.agg(F.max("size").alias("_size"), F.min("taken").alias("_taken")).where("_taken > 0")
-    rows = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")))
+    rows = numbered(docs)
+    taken = mix(rows, id_col=id_col, text_col=text_col, row_col="_row", **options).where("taken > 0")
+    rows = rows.join(taken.select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken")), "_row")
     copies = F.sequence(F.lit(0), (F.ceil(F.col("_taken") / F.col("_size")) - 1).cast("int"))
     rows = rows.withColumn("_copy", F.explode(copies)).withColumn("_left", (F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int"))
     words = F.regexp_extract_all(text_col, F.lit(f"({WHITE_SPACE[:-1]}*{WORD})"), F.lit(1))

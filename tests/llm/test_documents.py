@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marquee.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, sharding, toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, n_chars bigint, size string, key int"
@@ -98,6 +99,21 @@ def test_mixed_documents_hold_the_taken_words(docs):
     assert held == {i: n for i, n in taken.items() if n and i != 6}
 
 
+def test_the_mix_decides_for_every_row(spark):
+    rows = [(None, "a b c"), (None, ""), (None, "d e"), (None, None), (1, "f g h i"), (1, ""), (1, "j"), (2, "k l")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id bigint, text string, source string")
+    assert sorted(r.text for r in mixing.mixed_documents(docs, block_words=1).collect()) == ["a b c", "d e", "f g h i", "j", "k l"]
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    one, two, three = (" ".join(f"{w}{n}" for n in range(40)) for w in WORDS[:3])
+    rows = [(None, one), (None, f"{one} end"), (7, two), (3, three), (7, f"{three} end"), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(left) == 5 and {(7, two), (3, three)} < set(left)
+    assert left.count((None, "")) == 2 and sum(text.startswith(one) for _, text in left) == 1
+
+
 def test_shards_are_even_and_gapless(docs, none):
     found = sharding.balanced_shards(docs, shards=4).collect()
     assert len(found) == len(ROWS)
