@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marquee.sinks.tables import ensure_checkpoint_dir
 
@@ -61,3 +64,33 @@ def range_of(key: Column, bounds: Sequence[int], fan_out: int = 64) -> Column:
     block = up_to(longs([b[0] for b in blocks]))
     inside = up_to(F.element_at(F.array(*map(longs, blocks)), F.greatest(block, F.lit(1))))
     return F.when(block == 0, 0).otherwise((block - 1) * fan_out + inside)
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, most: Sequence[int], id_col: str = "doc_id", text_col: str = "text"
+) -> tuple[DataFrame, dict[int, int]]:
+    """Texts to train on (``id`` as text, ``label``, ``text``), at most ``most[label]`` of each label, and how many labels there are.
+
+    Documents are drawn by a hash of their identifier. Labels other than 0 and 1 are left out; of several rows with one
+    identifier the text that sorts first counts, null as empty.
+    """
+    labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
+    drawn = [labels.where(F.col("label") == i).orderBy(F.xxhash64("_id"), "_id").limit(n) for i, n in enumerate(most)]
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    found = docs.join(F.broadcast(drawn[0].union(drawn[1])), F.col(id_col) == F.col("_id"))
+    found = found.select(F.col("_id").cast("string").alias("id"), "label", text.alias("text")).groupBy("id", "label").agg(F.min("text").alias("text"))
+    return found, dict(labels.groupBy("label").count().collect())
+
+
+def with_text_scores(docs: DataFrame, scores: Callable[[list[bytes]], np.ndarray], text_col: str, score_col: str) -> DataFrame:
+    """``docs`` with what ``scores`` gives for their texts; a null text counts as empty. An earlier column of that name goes."""
+    docs = docs.drop(score_col)
+    at = docs.columns.index(text_col)
+
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                texts = [(t or "").encode("utf-8", "surrogatepass") for t in part.column(at).to_pylist()]
+                yield part.append_column(score_col, pa.array(scores(texts), pa.float64()))
+
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(score_col, DoubleType())]))

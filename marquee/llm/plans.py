@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, sharding, templates, toxicity
+from marquee.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, quality, sharding, templates, toxicity
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,6 +52,14 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, trained without the labels of a held-out fifth."""
+    docs, labels = documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet")
+    model = quality.fit(docs, labels.where(~quality.held_out()))
+    scored = quality.with_scores(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return templates.main_texts(spark.read.parquet(f"{base_dir}/pages.parquet")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
+from marquee.llm.common import labelled_sample, with_text_scores
 from marquee.llm.wordhash import batches
 
 #: Lower-case letters as they are, every other ASCII character as a border between words.
@@ -129,15 +129,9 @@ def scores(model: Model, texts: list[bytes]) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", most: tuple[int, int] = (3000, 1500)) -> Model:
     """Train on a sample of labelled documents, with at most ``most[label]`` of each label.
 
-    The sample is drawn by a hash of the identifier and weighted back to the
-    labels' true shares. Labels other than 0 and 1 are left out.
+    The sample is weighted back to the labels' true shares.
     """
-    labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-    turn = F.row_number().over(Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id"))
-    drawn = labels.withColumn("_turn", turn).where(F.col("_turn") <= F.when(F.col("_label") == 0, most[0]).otherwise(most[1]))
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    drawn = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id")).select(F.col("_id").cast("string").alias("id"), "_label", text.alias("text"))
-    there = dict(labels.groupBy("_label").count().collect())
+    drawn, there = labelled_sample(docs, labels, label_col, most, id_col, text_col)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -154,16 +148,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
 
 def with_scores(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1; a null text counts as empty. An earlier column of that name goes."""
-    docs = docs.drop(score_col)
-    at = docs.columns.index(text_col)
-
-    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                texts = [(t or "").encode("utf-8", "surrogatepass") for t in part.column(at).to_pylist()]
-                yield part.append_column(score_col, pa.array(scores(model, texts), pa.float64()))
-
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField(score_col, DoubleType())]))
+    return with_text_scores(docs, lambda texts: scores(model, texts), text_col, score_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
