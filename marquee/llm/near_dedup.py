@@ -148,27 +148,36 @@ def remaining_links(members: DataFrame, texts: DataFrame, shingle_words: int, pe
     """Links between the parts of every bucket, from exact comparisons.
 
     Two members of different parts can't both be in the bucket's largest part,
-    so those outside it ask all members. Both sides come in blocks of about
+    so those outside it ask all members. Near copies share many buckets, so all
+    questions of a member are put together in the largest bucket where it asks,
+    and every text it asks goes there once. Both sides come in blocks of about
     ``block`` rows; a pair of blocks is one group, and only links leave it.
     """
     parts = members.groupBy("bucket", "part").agg(F.count("*").alias("held"))
     whole = parts.groupBy("bucket").agg(F.sum("held").alias("_all"), F.max(F.struct("held", "part")).alias("_main"))
-    rows = members.join(whole, "bucket")
+    outside = members.join(whole, "bucket").where("part != _main.part")
+    home = outside.groupBy("node", "part").agg(F.max(F.struct("_all", "bucket"))["bucket"].alias("home"))
+    asking = checkpointed(home)
+    asked = outside.select("bucket", "node").join(asking.select("node", "home"), "node").select("bucket", "home").distinct()
+    answering = checkpointed(members.join(asked, "bucket").select("home", "node", "part").distinct())
 
-    def blocks(rows_: str) -> Column:
-        return F.ceil(F.expr(rows_) / block).cast("int")
+    def in_blocks(rows: DataFrame, own: str) -> DataFrame:
+        return rows.groupBy("home").agg(F.ceil(F.count("*") / block).cast("int").alias(own))
 
-    def own(count: Column, seed: int) -> Column:
-        return F.pmod(F.xxhash64("node", F.lit(seed)), count).cast("int")
+    counts = in_blocks(asking, "_asking").join(in_blocks(answering, "_answering"), "home")
 
-    asking, all_ = blocks("_all - _main.held"), blocks("_all")
-    answer = rows.select("bucket", "node", "part", F.lit(False).alias("ask"), F.explode(F.sequence(F.lit(0), asking - 1)).alias("i"), own(all_, 1).alias("j"))
-    ask = rows.where("part != _main.part").select("bucket", "node", "part", F.lit(True).alias("ask"), own(asking, 2).alias("i"), F.explode(F.sequence(F.lit(0), all_ - 1)).alias("j"))
+    def placed(rows: DataFrame, own: str, other: str, ask: bool, columns: tuple[str, str]) -> DataFrame:
+        """Every row in one block of its own side, once for each block of the other."""
+        mine, theirs = F.pmod(F.xxhash64("node", F.lit(ask)), own).cast("int"), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        both = rows.join(counts, "home").select("home", "node", "part", F.lit(ask).alias("ask"), mine.alias(columns[0]), theirs.alias(columns[1]))
+        return both.select("home", "node", "part", "ask", "i", "j")
+
+    rows = placed(asking, "_asking", "_answering", True, ("i", "j")).union(placed(answering, "_answering", "_asking", False, ("j", "i")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_spanning_links(group, shingle_words, percent), columns=["a", "b"], dtype="int64")
 
-    return answer.union(ask).join(texts, "node").groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
+    return rows.join(texts, "node").groupBy("home", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def _relabel(parts: DataFrame, links: DataFrame) -> DataFrame:

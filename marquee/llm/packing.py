@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import checkpointed
+from marquee.llm.common import numbered
 
 #: How the byte-level BPE vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|re|ve)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,18 +155,19 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length", gr
     """``pieces`` with ``sequence_id`` and ``offset``: their place in sequences of at most ``capacity``.
 
     Groups are drawn by a hash of the row's place, so repeated rows spread too.
-    Each group leaves at most a few sequences that aren't full.
+    Each group leaves at most a few sequences that aren't full. Only lengths are
+    packed; the other columns, tokens among them, join their places afterwards.
     """
-    rows = checkpointed(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    rows = numbered(pieces)
     groups = max(1, -(-rows.count() // group_rows))
-    schema = pieces.schema.simpleString().removeprefix("struct<").removesuffix(">")
 
     def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = best_two_fit(group[length_col].to_numpy(), capacity)
-        return group.drop(columns=["_row", "_group"]).assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
+        sequence, offset = best_two_fit(group["length"].to_numpy(), capacity)
+        return pd.DataFrame({"_row": group["_row"], "sequence_id": (int(key[0]) << 32) + sequence, "offset": offset})
 
-    rows = rows.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
-    return rows.groupBy("_group").applyInPandas(place, f"{schema},sequence_id:bigint,offset:bigint")
+    lengths = rows.select("_row", F.col(length_col).alias("length"), F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group"))
+    places = lengths.groupBy("_group").applyInPandas(place, "_row bigint, sequence_id bigint, offset bigint")
+    return rows.join(places, "_row").drop("_row")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
