@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -40,13 +41,6 @@ class Whitening:
     variances: np.ndarray
     total: float
 
-    def deviation(self, vector: str) -> Column:
-        """The squared distance from the mean times ``count`` squared, exactly."""
-        sums = F.array(*(F.lit(s).cast("decimal(38,0)") for s in self.sums))
-        parts = F.zip_with(vector, sums, lambda x, s: x.cast("decimal(19,0)") * F.lit(self.count).cast("decimal(12,0)") - s)
-        squares = F.transform(parts, lambda d: (d.cast("decimal(19,0)") * d.cast("decimal(19,0)")).cast("decimal(38,0)"))
-        return F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)"))
-
 
 def _task() -> Column:
     return F.spark_partition_id().cast("bigint").alias("task")
@@ -199,18 +193,29 @@ class _Centre:
         return (rows - self.whole) - self.fraction
 
 
-def whitened(vectors: DataFrame, model: Whitening, vector_col: str = "vector", out_col: str = "whitened") -> DataFrame:
-    """``vectors`` with ``out_col``: their centred projections on the components, each of variance one."""
-    centre, scaled = _Centre(model.count, model.sums), model.components / np.sqrt(model.variances)
+def whitened(vectors: DataFrame, model: Whitening, vector_col: str = "vector", out_col: str = "whitened", deviation_col: str = "deviation") -> DataFrame:
+    """``vectors`` with ``out_col``, their centred projections on the components, each of variance one, and with
+    ``deviation_col``, their squared distance from the mean times the squared number of vectors, exactly."""
+    centre, scaled, sums = _Centre(model.count, model.sums), model.components / np.sqrt(model.variances), np.array(model.sums)
     at = vectors.columns.index(vector_col)
 
+    def deviations(rows: np.ndarray) -> list[Decimal]:
+        apart = model.count * rows - sums
+        if int(np.abs(apart).max(initial=0)) ** 2 * rows.shape[1] >= 1 << 63:
+            apart = apart.astype(object)
+        return [Decimal(int(d)) for d in (apart * apart).sum(axis=1)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flat = (centre.of(_matrix(batch.column(at))) @ scaled).ravel() if batch.num_rows else np.zeros(0)
+            if not batch.num_rows:
+                continue
+            rows = _matrix(batch.column(at))
             offsets = np.arange(batch.num_rows + 1, dtype="int32") * scaled.shape[1]
-            yield batch.append_column(out_col, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+            white = pa.ListArray.from_arrays(pa.array(offsets), pa.array((centre.of(rows) @ scaled).ravel()))
+            yield batch.append_column(out_col, white).append_column(deviation_col, pa.array(deviations(rows), pa.decimal128(38, 0)))
 
-    return vectors.mapInArrow(run, vectors.select("*", F.array().cast("array<double>").alias(out_col)).schema)
+    added = F.array().cast("array<double>").alias(out_col), F.lit(0).cast("decimal(38,0)").alias(deviation_col)
+    return vectors.mapInArrow(run, vectors.select("*", *added).schema)
 
 
 def identity_error(white: DataFrame, column: str = "whitened") -> float:
@@ -234,13 +239,13 @@ def whitened_components(vectors: DataFrame, components: int = 32, id_col: str =
 
     Repeated rows count as often as they occur. Without vectors, or with equal ones only, there are no rows.
     """
-    schema = f"{id_col} {vectors.schema[id_col].dataType.simpleString()}, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    schema = f"{id_col} {vectors.schema[id_col].dataType.simpleString()}, component int, n bigint, deviation decimal(38,0), whitened double, explained double, identity_error double"
     model = fit(vectors, components, vector_col)
     if model is None or not len(model.variances):
         return vectors.sparkSession.createDataFrame([], schema)
     white = whitened(vectors.select(id_col, vector_col), model, vector_col, "_white")
     error = identity_error(white, "_white")
-    rows = white.select(id_col, model.deviation(vector_col).cast("bigint").alias("deviation"), F.posexplode("_white").alias("_place", "whitened"))
+    rows = white.select(id_col, "deviation", F.posexplode("_white").alias("_place", "whitened"))
     shares = F.array(*(F.lit(float(v / model.total)) for v in model.variances))
     return rows.select(
         id_col, (F.col("_place") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"), "deviation", "whitened",

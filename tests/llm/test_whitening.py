@@ -61,6 +61,12 @@ def test_nothing_to_whiten(spark):
         whitening.whitened_components(spark.createDataFrame([(1, [5, 6]), (2, [5])], schema))
 
 
+def test_deviations_beyond_64_bits_are_exact(spark):
+    table = spark.createDataFrame([(i, [3_000_000_000 * (i % 2), i]) for i in range(50)], "vec_id bigint, vector array<bigint>")
+    found = {r.vec_id: int(r.deviation) for r in whitening.whitened_components(table).collect()}
+    assert found == {i: (50 * 3_000_000_000 * (i % 2) - 75_000_000_000) ** 2 + (50 * i - 1225) ** 2 for i in range(50)}
+
+
 def test_sums_of_many_tasks_are_merged_in_groups(spark):
     table = spark.range(1000).repartition(9).selectExpr("array(id, id * id) as vector", "spark_partition_id() * 1L as task")
     total = whitening._added_up(table, 9, lambda rows: rows.sum(axis=0), (2,), fan_in=2)
