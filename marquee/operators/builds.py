@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators import documents as D
 from marquee.operators.caching import persist_adaptive
+from marquee.operators.changes import tagged_feeds
+from marquee.operators.collections import Collection, declared
 from marquee.operators.export import as_index_rows
 from marquee.sources.catalog import Catalog
 
@@ -27,102 +28,35 @@ class Build:
     from; call ``release`` once both are written.
     """
 
-    collection: str
+    collection: Collection
     docs: DataFrame
     rejected: DataFrame
     table: DataFrame
 
     def index_rows(self) -> DataFrame:
-        return as_index_rows(self.docs, self.collection)
+        return as_index_rows(self.docs, self.collection.name)
 
     def release(self) -> None:
         self.table.unpersist()
 
 
-def _semi(df: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
-    if ids is None:
-        return df
-    return df.join(ids.select(F.col("id").alias(key)), key, "left_semi")
-
-
-def restrict(cat: Catalog, collection: str, ids: DataFrame | None) -> Catalog:
-    """The part of the catalogue needed to rebuild ``ids`` of ``collection``."""
-    if ids is None:
-        return cat
-    if collection == "movies":
-        return Catalog(
-            films=_semi(cat.films, "id", ids),
-            persons=cat.persons,
-            genres=cat.genres,
-            credit_links=_semi(cat.credit_links, "film_id", ids),
-            genre_links=_semi(cat.genre_links, "film_id", ids),
-            hot=cat.hot,
-        )
-    if collection == "genres":
-        return Catalog(
-            films=cat.films,
-            persons=cat.persons,
-            genres=_semi(cat.genres, "id", ids),
-            credit_links=cat.credit_links,
-            genre_links=_semi(cat.genre_links, "genre_id", ids),
-            hot=cat.hot,
-        )
-    if collection == "persons":
-        return Catalog(
-            films=cat.films,
-            persons=_semi(cat.persons, "id", ids),
-            genres=cat.genres,
-            credit_links=_semi(cat.credit_links, "person_id", ids),
-            genre_links=cat.genre_links,
-            hot=cat.hot,
-        )
-    raise KeyError(collection)
-
-
-def build(cat: Catalog, collection: str, ids: DataFrame | None = None) -> Build:
+def build(cat: Catalog, collection: str | Collection, ids: DataFrame | None = None) -> Build:
     """Rebuild ``collection`` for ``ids`` (all entities when None)."""
-    c = restrict(cat, collection, ids)
-    if collection == "movies":
-        table = D.films_with_lists(c).select(
-            *D.movie_document_columns(),
-            F.col("valid"),
-            F.when(~F.col("valid"), F.array(F.lit("bad_role"))).alias("reasons"),
-        )
-        fields = ["id", "imdb_rating", "genre", "genres", "title", "description", "director",
-                  "actors_names", "writers_names", "actors", "writers"]
-    elif collection == "genres":
-        table = D.genres_with_lists(c).select(
-            "id", "name", "description", "film_ids", "valid",
-            F.when(~F.col("valid"), F.array(F.lit("null_name"))).alias("reasons"),
-        )
-        fields = ["id", "name", "description", "film_ids"]
-    elif collection == "persons":
-        table = D.persons_with_lists(c).select(
-            "id", F.col("full_name").alias("name"), "role", "film_ids", "valid", "reasons"
-        )
-        fields = ["id", "name", "role", "film_ids"]
-    else:
-        raise KeyError(collection)
-    table = persist_adaptive(table)
-    docs = table.where("valid").select(*fields)
-    rejected = table.where(~F.col("valid")).select(F.lit(collection).alias("collection"), "id", "reasons")
-    return Build(collection, docs, rejected, table)
-
-
-def selected_ids(cat: Catalog, collection: str, cursors: dict | None = None) -> DataFrame:
-    """Distinct ids the collection's feeds return (from the epoch unless ``cursors`` given)."""
-    from marquee.operators.changes import tagged_feeds
-    from marquee.sources.state import FEEDS_BY_COLLECTION, epoch_cursors
+    c = declared(collection)
+    table = persist_adaptive(c.documents(c.restrict(cat, ids)))
+    docs = table.where("valid").select(*c.schema.names)
+    rejected = table.where(~F.col("valid")).select(F.lit(c.name).alias("collection"), "id", "reasons")
+    return Build(c, docs, rejected, table)
+
 
-    return tagged_feeds(cat, FEEDS_BY_COLLECTION[collection], cursors or epoch_cursors()).select("id").distinct()
+def selected_ids(cat: Catalog, collection: str | Collection, cursors: dict | None = None) -> DataFrame:
+    """Distinct ids the collection's feeds return (from the epoch unless ``cursors`` given)."""
+    return tagged_feeds(cat, declared(collection).feeds, cursors or {}).select("id").distinct()
 
 
-def full_build_docs(cat: Catalog, collection: str, only: DataFrame | None = None) -> DataFrame:
+def full_build_docs(cat: Catalog, collection: str | Collection, only: DataFrame | None = None) -> DataFrame:
     """Typed documents a first load of ``collection`` writes (not persisted), or those with an ``id`` of ``only``."""
-    ids = selected_ids(cat, collection)
-    c = restrict(cat, collection, ids if only is None else ids.join(only, "id", "left_semi"))
-    if collection == "movies":
-        return D.movie_documents(c)
-    if collection == "genres":
-        return D.genre_documents(c)
-    return D.person_documents(c)
+    c = declared(collection)
+    ids = selected_ids(cat, c)
+    part = c.restrict(cat, ids if only is None else ids.join(only, "id", "left_semi"))
+    return c.documents(part).where("valid").select(*c.schema.names)

@@ -14,6 +14,8 @@ literal, so the filter reaches the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,28 @@ from marquee.sources.catalog import Catalog
 from marquee.sources.state import EPOCH
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A change feed: edits of ``entity``, passed on over the link table ``links`` from ``entity_key`` to ``target_key``.
+
+    Without ``links`` the edited rows themselves are selected. ``name`` is the state key of the feed's cursor.
+    """
+
+    name: str
+    entity: str
+    links: str | None = None
+    entity_key: str | None = None
+    target_key: str | None = None
+
+    def select(self, cat: Catalog, since: dt.datetime = EPOCH) -> DataFrame:
+        """``id, changed_at`` of what edits at or after ``since`` reach."""
+        entities = getattr(cat, self.entity)
+        if self.links is None:
+            return own_changes(entities, since)
+        hot = cat.hot_keys(self.links, self.entity_key)
+        return linked_changes(entities, getattr(cat, self.links), self.entity_key, self.target_key, since, hot_entities=hot)
+
+
 def own_changes(entities: DataFrame, since: dt.datetime = EPOCH) -> DataFrame:
     """``id, changed_at`` of entities with ``modified >= since``."""
     return entities.where(F.col("modified") >= F.lit(since)).select(
@@ -56,43 +80,19 @@ def linked_changes(
     )
 
 
-def feed(cat: Catalog, name: str, since: dt.datetime = EPOCH) -> DataFrame:
-    """The change feed saved under state key ``name``: ``id, changed_at``."""
-    if name == "movie_film_work_since":
-        return own_changes(cat.films, since)
-    if name == "movie_genre_since":
-        hot = cat.hot_keys("genre_links", "genre_id")
-        return linked_changes(cat.genres, cat.genre_links, "genre_id", "film_id", since, hot_entities=hot)
-    if name == "movie_person_work_since":
-        hot = cat.hot_keys("credit_links", "person_id")
-        return linked_changes(cat.persons, cat.credit_links, "person_id", "film_id", since, hot_entities=hot)
-    if name == "genre_genre_since":
-        return own_changes(cat.genres, since)
-    if name == "genre_film_work_since":
-        return linked_changes(cat.films, cat.genre_links, "film_id", "genre_id", since)
-    if name == "person_person_since":
-        return own_changes(cat.persons, since)
-    if name == "person_film_work_since":
-        return linked_changes(cat.films, cat.credit_links, "film_id", "person_id", since)
-    raise KeyError(f"unknown feed {name}")
-
-
-def tagged_feeds(cat: Catalog, names: list[str], cursors: dict[str, dt.datetime]) -> DataFrame:
+def tagged_feeds(cat: Catalog, feeds: list[Feed], cursors: dict[str, dt.datetime]) -> DataFrame:
     """The union of several feeds, each with its own cursor: ``feed, id, changed_at``."""
-    out = None
-    for name in names:
-        f = feed(cat, name, cursors.get(name, EPOCH)).select(F.lit(name).alias("feed"), "id", "changed_at")
-        out = f if out is None else out.unionByName(f)
-    return out
+    parts = [f.select(cat, cursors.get(f.name, EPOCH)).select(F.lit(f.name).alias("feed"), "id", "changed_at") for f in feeds]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def merge_feeds(cat: Catalog, names: list[str], cursors: dict[str, dt.datetime]) -> DataFrame:
+def merge_feeds(cat: Catalog, feeds: list[Feed], cursors: dict[str, dt.datetime]) -> DataFrame:
     """Distinct ids over several feeds: ``id, changed_at`` (earliest), ``n_feeds``.
 
     Each feed holds an id at most once, so counting rows per id counts feeds.
     """
     return (
-        tagged_feeds(cat, names, cursors)
+        tagged_feeds(cat, feeds, cursors)
         .groupBy("id")
         .agg(F.min("changed_at").alias("changed_at"), F.count("*").cast("int").alias("n_feeds"))
     )

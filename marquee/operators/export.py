@@ -11,16 +11,15 @@ from marquee.schemas import DOCUMENT_SCHEMAS
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def document_json(collection: str) -> Column:
-    """Every field of the collection's document as JSON, nulls written as null."""
-    fields = [f.name for f in DOCUMENT_SCHEMAS[collection].fields]
-    return F.to_json(F.struct(*[F.col(f) for f in fields]), JSON_OPTIONS)
+def document_json(fields: list[str]) -> Column:
+    """A document of ``fields`` as JSON, nulls written as null."""
+    return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 
 def as_index_rows(docs: DataFrame, collection: str) -> DataFrame:
-    """``index_name, doc_id, document`` rows of typed documents."""
+    """``index_name, doc_id, document`` rows of typed documents, which hold the fields of their schema and no others."""
     return docs.select(
-        F.lit(collection).alias("index_name"), F.col("id").alias("doc_id"), document_json(collection).alias("document")
+        F.lit(collection).alias("index_name"), F.col("id").alias("doc_id"), document_json(docs.columns).alias("document")
     )
 
 

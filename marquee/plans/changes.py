@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import changes as C
+from marquee.operators.collections import BUILT_IN, FEEDS
 from marquee.plans.reference_sql import CATALOG_CTES, FEED_ROWS_CTES
 from marquee.sources.catalog import read_catalog, read_table
-from marquee.sources.state import EPOCH, FEEDS, FEEDS_BY_COLLECTION, read_cursors
+from marquee.sources.state import EPOCH, read_cursors
 
 
 def changed_films(spark: SparkSession, base_dir: str, since: dt.datetime = EPOCH) -> DataFrame:
@@ -30,28 +31,28 @@ def changed_persons(spark: SparkSession, base_dir: str, since: dt.datetime = EPO
 
 def films_by_genre_change(spark: SparkSession, base_dir: str, since: dt.datetime = EPOCH) -> DataFrame:
     """Film ids linked to a genre edited at or after ``since``, with the earliest such edit."""
-    return C.feed(read_catalog(spark, base_dir), "movie_genre_since", since)
+    return FEEDS["movie_genre_since"].select(read_catalog(spark, base_dir), since)
 
 
 def films_by_person_change(spark: SparkSession, base_dir: str, since: dt.datetime = EPOCH) -> DataFrame:
     """Film ids credited to a person edited at or after ``since``, with the earliest such edit."""
-    return C.feed(read_catalog(spark, base_dir), "movie_person_work_since", since)
+    return FEEDS["movie_person_work_since"].select(read_catalog(spark, base_dir), since)
 
 
 def genres_by_film_change(spark: SparkSession, base_dir: str, since: dt.datetime = EPOCH) -> DataFrame:
     """Genre ids linked to a film edited at or after ``since``, with the earliest such edit."""
-    return C.feed(read_catalog(spark, base_dir), "genre_film_work_since", since)
+    return FEEDS["genre_film_work_since"].select(read_catalog(spark, base_dir), since)
 
 
 def persons_by_film_change(spark: SparkSession, base_dir: str, since: dt.datetime = EPOCH) -> DataFrame:
     """Person ids credited in a film edited at or after ``since``, with the earliest such edit."""
-    return C.feed(read_catalog(spark, base_dir), "person_film_work_since", since)
+    return FEEDS["person_film_work_since"].select(read_catalog(spark, base_dir), since)
 
 
 def _affected(spark: SparkSession, base_dir: str, collection: str) -> DataFrame:
     cat = read_catalog(spark, base_dir)
     cursors = read_cursors(spark, read_table(spark, base_dir, "sync_state"))
-    return C.merge_feeds(cat, FEEDS_BY_COLLECTION[collection], cursors)
+    return C.merge_feeds(cat, BUILT_IN[collection].feeds, cursors)
 
 
 def affected_movie_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,11 +104,11 @@ def rebuild_size_estimate(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     cat = read_catalog(spark, base_dir)
     cursors = read_cursors(spark, read_table(spark, base_dir, "sync_state"))
     out = None
-    for collection, names in FEEDS_BY_COLLECTION.items():
-        ids = C.tagged_feeds(cat, names, cursors).select(F.lit(collection).alias("collection"), "id")
+    for collection, declaration in BUILT_IN.items():
+        ids = C.tagged_feeds(cat, declaration.feeds, cursors).select(F.lit(collection).alias("collection"), "id")
         out = ids if out is None else out.unionByName(ids)
     agg = out.groupBy("collection").agg(F.approx_count_distinct("id", rsd).cast("double").alias("estimate"))
-    names = spark.createDataFrame([(c,) for c in FEEDS_BY_COLLECTION], "collection string")
+    names = spark.createDataFrame([(c,) for c in BUILT_IN], "collection string")
     return names.join(agg, "collection", "left").select(
         "collection", F.coalesce("estimate", F.lit(0.0)).alias("estimate")
     )
@@ -117,7 +118,7 @@ def feed_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed: rows beyond the saved cursor, oldest and newest change, lag from the cursor."""
     cat = read_catalog(spark, base_dir)
     cursors = read_cursors(spark, read_table(spark, base_dir, "sync_state"))
-    rows = C.tagged_feeds(cat, FEEDS, cursors)
+    rows = C.tagged_feeds(cat, list(FEEDS.values()), cursors)
     stats = rows.groupBy("feed").agg(
         F.count("*").alias("n_rows"), F.min("changed_at").alias("oldest"), F.max("changed_at").alias("newest")
     )
@@ -165,9 +166,9 @@ SELECT id, min(changed_at) AS changed_at, CAST(count(*) AS INTEGER) AS n_feeds
   FROM feed_rows WHERE feed IN ({names}) GROUP BY id"""
 
 
-AFFECTED_MOVIE_IDS_SQL = _affected_sql(FEEDS_BY_COLLECTION["movies"])
-AFFECTED_GENRE_IDS_SQL = _affected_sql(FEEDS_BY_COLLECTION["genres"])
-AFFECTED_PERSON_IDS_SQL = _affected_sql(FEEDS_BY_COLLECTION["persons"])
+AFFECTED_MOVIE_IDS_SQL = _affected_sql([f.name for f in BUILT_IN["movies"].feeds])
+AFFECTED_GENRE_IDS_SQL = _affected_sql([f.name for f in BUILT_IN["genres"].feeds])
+AFFECTED_PERSON_IDS_SQL = _affected_sql([f.name for f in BUILT_IN["persons"].feeds])
 
 CHANGE_FANOUT_SQL = CATALOG_CTES + FEED_ROWS_CTES + """
 SELECT 'genre' AS entity, g.id, g.modified,

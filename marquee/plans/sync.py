@@ -28,6 +28,7 @@ from marquee.operators.batching import batch_plan, watermarks
 from marquee.operators.builds import build
 from marquee.operators.caching import persist_adaptive
 from marquee.operators.changes import tagged_feeds
+from marquee.operators.collections import FEEDS, Collection, declared
 from marquee.operators.export import canonical_json
 from marquee.plans.reference_sql import (
     CATALOG_CTES,
@@ -36,11 +37,10 @@ from marquee.plans.reference_sql import (
     FILM_LISTS_CTES,
     FULL_BUILD_SELECTION_CTES,
 )
-from marquee.schemas import DOCUMENT_SCHEMAS
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import new_workspace
 from marquee.sources.catalog import Catalog, read_catalog, read_table
-from marquee.sources.state import EPOCH, FEEDS, FEEDS_BY_COLLECTION, cursor_table, epoch_cursors, read_cursors
+from marquee.sources.state import EPOCH, cursor_table, epoch_cursors, read_cursors
 
 COLLECTIONS = ["movies", "genres", "persons"]
 STEPS = [f"{c}.{s}" for c in COLLECTIONS for s in ("index", "cursors")]
@@ -85,7 +85,7 @@ def sync_cursor_read(spark: SparkSession, base_dir: str) -> DataFrame:
 def _feed_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, dt.datetime]]:
     cat = read_catalog(spark, base_dir)
     cursors = read_cursors(spark, read_table(spark, base_dir, "sync_state"))
-    return tagged_feeds(cat, FEEDS, cursors), cursors
+    return tagged_feeds(cat, list(FEEDS.values()), cursors), cursors
 
 
 def feed_batch_plan(spark: SparkSession, base_dir: str, size: int = 100) -> DataFrame:
@@ -145,14 +145,14 @@ def run_pass(
     spark: SparkSession,
     cat: Catalog,
     store: SyncStore,
-    collections: list[str] | None = None,
+    collections: list[str | Collection] | None = None,
     full: bool = False,
     stop_after: str | None = None,
     pass_id: str | None = None,
     lookback: dt.timedelta = dt.timedelta(0),
     fail_fast: bool = False,
 ) -> PassResult:
-    """One sync pass over ``collections`` (default all three, in order).
+    """One sync pass over ``collections``: names of built-in ones or declarations (default the built-in three, in order).
 
     ``full`` starts from no state and empty indexes (a first load).
     ``stop_after`` names a step of ``STEPS`` after which the pass raises
@@ -163,16 +163,16 @@ def run_pass(
     otherwise rejected entities go to quarantine.
     """
     pass_id = pass_id or uuid.uuid4().hex
-    collections = collections or COLLECTIONS
-    state = None if full else store.read_state()
-    cursors = epoch_cursors() if full else read_cursors(spark, state)
-    result = PassResult(pass_id, store, collections)
-    names = [f for c in collections for f in FEEDS_BY_COLLECTION[c]]
+    chosen = [declared(c) for c in collections or COLLECTIONS]
+    feeds = [f for c in chosen for f in c.feeds]
+    names = [f.name for f in feeds]
+    cursors = epoch_cursors(names) if full else read_cursors(spark, store.read_state(), names)
+    result = PassResult(pass_id, store, [c.name for c in chosen])
     # Several collections share one read of the sources. A single one reads only the columns and rows it needs.
-    with cat.read_once() if len(collections) > 1 else nullcontext(cat) as tables:
-        all_rows = persist_adaptive(tagged_feeds(tables, names, looking_back(cursors, lookback)))
+    with cat.read_once() if len(chosen) > 1 else nullcontext(cat) as tables:
+        all_rows = persist_adaptive(tagged_feeds(tables, feeds, looking_back(cursors, lookback)))
         try:
-            _run_collections(spark, tables, store, collections, full, stop_after, pass_id, cursors, all_rows, fail_fast)
+            _run_collections(spark, tables, store, chosen, full, stop_after, pass_id, cursors, all_rows, fail_fast)
         finally:
             all_rows.unpersist()
     return result
@@ -187,7 +187,7 @@ def _run_collections(
     spark: SparkSession,
     cat: Catalog,
     store: SyncStore,
-    collections: list[str],
+    chosen: list[Collection],
     full: bool,
     stop_after: str | None,
     pass_id: str,
@@ -196,11 +196,11 @@ def _run_collections(
     fail_fast: bool,
 ) -> None:
     """Rebuild and write each collection in turn from the pass's feed rows, then save all cursors."""
-    for collection in collections:
-        names = FEEDS_BY_COLLECTION[collection]
-        rows = all_rows.where(F.col("feed").isin(names))
+    for declaration in chosen:
+        collection = declaration.name
+        rows = all_rows.where(F.col("feed").isin([f.name for f in declaration.feeds]))
         ids = rows.select("id").distinct()
-        b = build(cat, collection, ids)
+        b = build(cat, declaration, ids)
         bad = b.rejected.first() if fail_fast else None
         if bad is not None:
             b.release()
@@ -216,13 +216,12 @@ def _run_collections(
         b.release()
         if stop_after == f"{collection}.index":
             raise PassStopped(stop_after)
-        if stop_after == f"{collection}.cursors" and collection != collections[-1]:
+        if stop_after == f"{collection}.cursors" and declaration != chosen[-1]:
             raise PassStopped(stop_after)
     # One version for all feeds: a pass that stops before it starts again from the same cursors.
-    names = [n for c in collections for n in FEEDS_BY_COLLECTION[c]]
-    marks = watermarks(spark, all_rows, {n: cursors[n] for n in names})
+    marks = watermarks(spark, all_rows, cursors)
     _save_state(store, marks.withColumn("new_since", F.greatest("new_since", "old_since")), spark)
-    if stop_after == f"{collections[-1]}.cursors":
+    if stop_after == f"{chosen[-1].name}.cursors":
         raise PassStopped(stop_after)
 
 
@@ -235,31 +234,33 @@ def _store(spark: SparkSession, base_dir: str, store_dir: str | None, purpose: s
     )
 
 
-def _typed(index: DataFrame, collection: str) -> DataFrame:
-    schema = DOCUMENT_SCHEMAS[collection]
+def _typed(index: DataFrame, collection: Collection) -> DataFrame:
+    schema = collection.schema
     parsed = index.select(F.from_json("document", schema).alias("d"))
     return parsed.select(*[F.col(f"d.{f.name}").alias(f.name) for f in schema.fields])
 
 
-def _full_build(spark: SparkSession, base_dir: str, collection: str, store_dir: str | None) -> DataFrame:
-    store = SyncStore(spark, store_dir or new_workspace(spark, f"{collection}-full"))
-    run_pass(spark, read_catalog(spark, base_dir), store, [collection], full=True)
-    return _typed(store.index_table(collection).read(), collection)
+def first_load(spark: SparkSession, base_dir: str, collection: str | Collection, store_dir: str | None = None) -> DataFrame:
+    """Load ``collection``, a built-in one or a declaration, from the epoch into its index table; return its documents."""
+    c = declared(collection)
+    store = SyncStore(spark, store_dir or new_workspace(spark, f"{c.name}-full"))
+    run_pass(spark, read_catalog(spark, base_dir), store, [c], full=True)
+    return _typed(store.index_table(c.name).read(), c)
 
 
 def movies_full_build(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """First load of the movies index through the three movie feeds from the epoch."""
-    return _full_build(spark, base_dir, "movies", store_dir)
+    return first_load(spark, base_dir, "movies", store_dir)
 
 
 def genres_full_build(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """First load of the genres index through the two genre feeds from the epoch."""
-    return _full_build(spark, base_dir, "genres", store_dir)
+    return first_load(spark, base_dir, "genres", store_dir)
 
 
 def persons_full_build(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """First load of the persons index through the two person feeds from the epoch."""
-    return _full_build(spark, base_dir, "persons", store_dir)
+    return first_load(spark, base_dir, "persons", store_dir)
 
 
 def _incremental(

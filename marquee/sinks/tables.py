@@ -108,6 +108,10 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.version_path(v))
 
+    def read_all(self) -> DataFrame:
+        """All complete versions together, for a table whose versions hold differences."""
+        return self.spark.read.parquet(*(self.version_path(v) for v, complete in self._versions() if complete))
+
     def write(self, df: DataFrame, max_records_per_file: int | None = None) -> int:
         """Write ``df`` as the next version; returns its number."""
         versions = self._versions()

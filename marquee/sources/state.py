@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.times import parse_cursor_text
 
-# The seven change feeds, by the state key under which each saves its cursor.
-MOVIE_FEEDS = ["movie_genre_since", "movie_person_work_since", "movie_film_work_since"]
-GENRE_FEEDS = ["genre_film_work_since", "genre_genre_since"]
-PERSON_FEEDS = ["person_film_work_since", "person_person_since"]
+# The change feeds of the built-in collections, by the state key under which each saves its cursor.
 FEEDS = [
     "movie_film_work_since",
     "movie_person_work_since",
@@ -27,7 +24,6 @@ FEEDS = [
     "person_film_work_since",
     "person_person_since",
 ]
-FEEDS_BY_COLLECTION = {"movies": MOVIE_FEEDS, "genres": GENRE_FEEDS, "persons": PERSON_FEEDS}
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -36,17 +32,17 @@ class UnreadableCursorError(ValueError):
     """A saved cursor value is in no accepted form."""
 
 
-def cursor_table(spark: SparkSession, state: DataFrame | None) -> DataFrame:
-    """One row per feed: ``feed``, ``since`` (UTC instant), ``origin`` ('saved' or 'default').
+def cursor_table(spark: SparkSession, state: DataFrame | None, names: list[str] = FEEDS) -> DataFrame:
+    """One row per feed of ``names``: ``feed``, ``since`` (UTC instant), ``origin`` ('saved' or 'default').
 
     Keys that name no feed are ignored. A non-null value in no accepted form
     raises an error inside the job.
     """
-    feeds = spark.createDataFrame([(f,) for f in FEEDS], "feed string")
+    feeds = spark.createDataFrame([(f,) for f in names], "feed string")
     if state is None:
         saved = spark.createDataFrame([], "feed string, state_value string")
     else:
-        saved = state.where(F.col("state_key").isin(FEEDS)).select(
+        saved = state.where(F.col("state_key").isin(names)).select(
             F.col("state_key").alias("feed"), "state_value"
         )
     parsed = parse_cursor_text(F.col("state_value"))
@@ -64,13 +60,13 @@ def cursor_table(spark: SparkSession, state: DataFrame | None) -> DataFrame:
     )
 
 
-def read_cursors(spark: SparkSession, state: DataFrame | None) -> dict[str, dt.datetime]:
+def read_cursors(spark: SparkSession, state: DataFrame | None, names: list[str] = FEEDS) -> dict[str, dt.datetime]:
     """The cursors as driver-side values, to be used as literals in pushed-down filters.
 
-    The result has exactly one entry per feed (seven), so collecting it is
+    The result has exactly one entry per feed, so collecting it is
     bounded by construction.
     """
-    table = cursor_table(spark, state).select("feed", F.unix_micros("since").alias("micros"))
+    table = cursor_table(spark, state, names).select("feed", F.unix_micros("since").alias("micros"))
     try:
         rows = table.collect()
     except Exception as exc:  # the job raised on an unreadable value
@@ -80,6 +76,6 @@ def read_cursors(spark: SparkSession, state: DataFrame | None) -> dict[str, dt.d
     return {r["feed"]: EPOCH + dt.timedelta(microseconds=r["micros"]) for r in rows}
 
 
-def epoch_cursors() -> dict[str, dt.datetime]:
+def epoch_cursors(names: list[str] = FEEDS) -> dict[str, dt.datetime]:
     """Cursors of a first load: every feed at the epoch."""
-    return {f: EPOCH for f in FEEDS}
+    return {f: EPOCH for f in names}

@@ -7,9 +7,9 @@ drives everything. For every micro-batch ``foreachBatch``:
 
 1. lands the new rows of each source in a landing table under the store
    (one uniquely named folder per batch and attempt; a replayed batch only
-   repeats rows, and readers keep one row per entity id); many batch folders
-   are folded into a base folder, after which only the base and later
-   batches are read;
+   repeats rows); many batch folders are folded into a base folder, after
+   which only the base and later batches are read. Of the versions of one
+   film, person or genre the one edited last counts, whenever it arrives;
 2. derives the ids whose documents the new rows can change, in each
    collection, by joining the new rows to the landed link tables;
 3. rebuilds exactly those documents from the landed tables, with the same
@@ -26,6 +26,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +35,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
-from marquee.operators.builds import build, restrict
+from marquee.functions.ids import norm_id
+from marquee.operators.builds import build, selected_ids
 from marquee.operators.caching import persist_adaptive
-from marquee.operators.changes import tagged_feeds
+from marquee.operators.collections import BUILT_IN, Collection
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import is_file, list_names, new_workspace, path_exists
 from marquee.sources.catalog import Catalog, catalog_from_frames, table_path
-from marquee.sources.state import FEEDS_BY_COLLECTION, epoch_cursors
 
 SOURCES = ["film_work", "person", "genre", "person_film_work", "genre_film_work"]
 BATCH_RE = re.compile(r"^batch=(\d+)-")
@@ -47,16 +49,26 @@ BASE_RE = re.compile(r"^base=(\d+)-")
 ENTITY_SOURCES = {"film_work", "person", "genre"}
 
 
-def source_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of source ``name``: a folder ``<name>.parquet/`` of arriving files,
-    or a single ``<name>.parquet`` file in ``base_dir``."""
+def source_stream(
+    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None, snapshots: Sequence[str] = ("",)
+) -> DataFrame:
+    """A file stream of source ``name``: a folder ``<name>.parquet/`` of arriving files, or a single file of that name.
+
+    Several extracts of the table, told apart by the suffixes ``snapshots``, come as one stream; ``_snapshot`` is
+    the number of a row's extract.
+    """
     reader = spark.readStream.schema(schemas.SOURCE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(base_dir, name)
-    if is_file(spark, path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir)
-    return reader.load(path)
+    names = [f"{name}{s}.parquet" for s in snapshots]
+    every = "{" + ",".join(names) + "}"
+    if is_file(spark, table_path(base_dir, name + snapshots[0])):
+        rows = reader.option("pathGlobFilter", every).load(base_dir)
+    else:
+        rows = reader.load(f"{base_dir}/{every}" if len(names) > 1 else f"{base_dir}/{names[0]}")
+    path = F.col("_metadata.file_path")
+    number = reduce(lambda n, i: F.when(path.contains(f"/{names[i]}"), i).otherwise(n), range(1, len(names)), F.lit(0))
+    return rows.select("*", number.alias("_snapshot"))
 
 
 def envelope(streams: dict[str, DataFrame]) -> DataFrame:
@@ -68,6 +80,16 @@ def envelope(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per entity id, compared in canonical form: the one with the latest ``modified``, null being earliest.
+
+    Of equal times the later extract counts, then the later batch.
+    """
+    order = ["modified", "_snapshot", "_epoch"]
+    version = F.struct(*order, *(c for c in rows.columns if c not in order))
+    return rows.groupBy(norm_id("id").alias("_key")).agg(F.max(version).alias("v")).select(*(F.col(f"v.{c}").alias(c) for c in rows.columns))
+
+
 class StreamingCatalogSync:
     """The ``foreachBatch`` handler and the landed state it maintains under ``root``."""
 
@@ -98,24 +120,23 @@ class StreamingCatalogSync:
         if not folders:
             return None
         base = schemas.SOURCE_SCHEMAS[name]
-        schema = T.StructType([*base.fields, T.StructField("_epoch", T.LongType())])
+        schema = T.StructType([*base.fields, T.StructField("_snapshot", T.IntegerType()), T.StructField("_epoch", T.LongType())])
         return self.spark.read.schema(schema).parquet(*folders)
 
     def landed(self, name: str) -> DataFrame:
-        """Landed rows of a source; entities keep the row of the latest batch per id."""
+        """Landed rows of a source; of an entity's versions only the latest."""
         schema = schemas.SOURCE_SCHEMAS[name]
         rows = self._landed_rows(name)
         if rows is None:
             return self.spark.createDataFrame([], schema)
         if name in ENTITY_SOURCES:
-            latest = rows.groupBy("id").agg(F.max_by(F.struct(*schema.fieldNames()), F.col("_epoch")).alias("r"))
-            return latest.select("r.*")
+            rows = latest_versions(rows)
         return rows.select(*schema.fieldNames())
 
     def compact_landing(self, epoch_id: int, max_folders: int = 32) -> None:
         """Fold a source's landed batches into one base folder once more than ``max_folders`` are read.
 
-        The base keeps one row per entity id (latest batch) and one row per
+        The base keeps the latest version of every entity and one row per
         distinct link, and bears the number of the batch just handled, so every
         earlier folder is covered. Those stay in place and are no longer read.
         """
@@ -126,9 +147,9 @@ class StreamingCatalogSync:
             rows = self._landed_rows(name)
             schema = schemas.SOURCE_SCHEMAS[name]
             if name in ENTITY_SOURCES:
-                folded = rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), F.col("_epoch")).alias("r")).select("r.*")
+                folded = latest_versions(rows)
             else:
-                folded = rows.groupBy(*schema.fieldNames()).agg(F.max("_epoch").alias("_epoch"))
+                folded = rows.groupBy(*schema.fieldNames()).agg(*(F.max(c).alias(c) for c in ("_snapshot", "_epoch")))
             target = f"{self.landing_path(name)}/base={epoch_id:012d}-{uuid.uuid4().hex[:8]}"
             folded.write.mode("errorifexists").parquet(target)
 
@@ -146,63 +167,31 @@ class StreamingCatalogSync:
             rows.write.mode("errorifexists").parquet(folder)
             new[name] = self.spark.read.parquet(folder)
         cat = self.catalog()
-        fresh = catalog_from_frames(*[new[n].drop("_epoch") for n in SOURCES])
-        for collection, ids in affected_ids(cat, fresh).items():
-            self._rebuild(cat, collection, ids, epoch_id)
+        fresh = catalog_from_frames(*[new[n].drop("_epoch", "_snapshot") for n in SOURCES])
+        for collection in BUILT_IN.values():
+            self._rebuild(cat, collection, collection.touched(cat, fresh), epoch_id)
         self.compact_landing(epoch_id, self.max_landing_folders)
 
-    def _rebuild(self, cat: Catalog, collection: str, ids: DataFrame, epoch_id: int) -> None:
-        ids = persist_adaptive(ids.distinct())
-        part = restrict(cat, collection, ids)
-        selected = tagged_feeds(part, FEEDS_BY_COLLECTION[collection], epoch_cursors()).select("id").distinct()
-        b = build(cat, collection, selected)
+    def _rebuild(self, cat: Catalog, collection: Collection, ids: DataFrame, epoch_id: int) -> None:
+        ids, name = persist_adaptive(ids), collection.name
+        b = build(cat, collection, selected_ids(collection.restrict(cat, ids), collection))
         new_rows = b.index_rows().withColumn("written_by", F.lit(f"batch-{epoch_id}"))
         gone = ids.select(F.col("id").alias("doc_id")).join(new_rows.select("doc_id"), "doc_id", "left_anti")
-        self.store.index_table(collection).upsert(new_rows, delete_ids=gone, index_name=collection)
-        self.store.index_table(collection).compact_if_needed()
-        self.store.quarantine(collection, ids, b.rejected.withColumn("written_by", F.lit(f"batch-{epoch_id}")))
+        self.store.index_table(name).upsert(new_rows, delete_ids=gone, index_name=name)
+        self.store.index_table(name).compact_if_needed()
+        self.store.quarantine(name, ids, b.rejected.withColumn("written_by", F.lit(f"batch-{epoch_id}")))
         b.release()
         ids.unpersist()
 
     def index(self) -> DataFrame:
         """``index_name, doc_id, document`` over the three index tables."""
         out = None
-        for c in ("movies", "genres", "persons"):
+        for c in BUILT_IN:
             df = self.store.read_index(c).select("index_name", "doc_id", "document")
             out = df if out is None else out.unionByName(df)
         return out
 
 
-def affected_ids(cat: Catalog, fresh: Catalog) -> dict[str, DataFrame]:
-    """Ids per collection whose documents rows of ``fresh`` (a micro-batch) can change.
-
-    ``cat`` holds all landed rows, ``fresh`` only the new ones.
-    """
-
-    def ids(df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.col(col).alias("id"))
-
-    movies = (
-        ids(fresh.films, "id")
-        .unionByName(ids(fresh.credit_links, "film_id"))
-        .unionByName(ids(fresh.genre_links, "film_id"))
-        .unionByName(ids(cat.genre_links.join(ids(fresh.genres, "id").withColumnRenamed("id", "genre_id"), "genre_id", "left_semi"), "film_id"))
-        .unionByName(ids(cat.credit_links.join(ids(fresh.persons, "id").withColumnRenamed("id", "person_id"), "person_id", "left_semi"), "film_id"))
-    )
-    new_films = ids(fresh.films, "id").withColumnRenamed("id", "film_id")
-    genres = (
-        ids(fresh.genres, "id")
-        .unionByName(ids(fresh.genre_links, "genre_id"))
-        .unionByName(ids(cat.genre_links.join(new_films, "film_id", "left_semi"), "genre_id"))
-    )
-    persons = (
-        ids(fresh.persons, "id")
-        .unionByName(ids(fresh.credit_links, "person_id"))
-        .unionByName(ids(cat.credit_links.join(new_films, "film_id", "left_semi"), "person_id"))
-    )
-    return {"movies": movies, "genres": genres, "persons": persons}
-
-
 def start_catalog_sync(
     spark: SparkSession,
     base_dir: str,
@@ -211,10 +200,11 @@ def start_catalog_sync(
     interval: str = "60 seconds",
     max_files_per_trigger: int | None = None,
     max_landing_folders: int = 32,
+    snapshots: Sequence[str] = ("",),
 ) -> tuple[StreamingQuery, StreamingCatalogSync]:
     """Start (or resume, from ``root``'s checkpoint) the continuous catalogue sync."""
     sync = StreamingCatalogSync(spark, root, max_landing_folders)
-    streams = {n: source_stream(spark, base_dir, n, max_files_per_trigger) for n in SOURCES}
+    streams = {n: source_stream(spark, base_dir, n, max_files_per_trigger, snapshots) for n in SOURCES}
     writer = envelope(streams).writeStream.foreachBatch(sync.handle).option(
         "checkpointLocation", sync.root + "/checkpoint"
     )
@@ -224,7 +214,15 @@ def start_catalog_sync(
 
 def catalog_streaming_sync(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run the continuous sync until the input is drained; return the three indexes."""
-    query, sync = start_catalog_sync(spark, base_dir, root or new_workspace(spark, "streaming-sync"))
+    return _drained(*start_catalog_sync(spark, base_dir, root or new_workspace(spark, "streaming-sync")))
+
+
+def streaming_sync_with_updates(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The continuous sync over two extracts of every source: the version edited last counts, the later extract's on equal times."""
+    return _drained(*start_catalog_sync(spark, base_dir, root or new_workspace(spark, "streaming-updates"), snapshots=("", "_later")))
+
+
+def _drained(query: StreamingQuery, sync: StreamingCatalogSync) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
