@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import attach, checkpointed
+from marquee.llm.common import checkpointed
+from marquee.llm.revisits import latest_earlier
 from marquee.operators.ranking import global_rank
 
 _LEVEL = re.compile(r"^(?:[ \t]*>)+[ \t]?")
 #: The line that introduces a quote: "On Monday, Ann wrote:".
-_INTRODUCTION = re.compile(r"^.{0,200}\b(?:wrote|schrieb|écrit|escribió)\s?:\s*$")
+_INTRODUCTION = re.compile(r"^.*\b(?:wrote|schrieb|écrit|escribió)\s?:\s*$")
 
 
 def split_quotes(text: str) -> tuple[str, str]:
@@ -104,7 +105,8 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     ``conversation_id`` is the identifier of the message that began it;
     ``position`` counts from 1 by depth, then time. A message that quotes nothing
-    known begins a conversation. A null text is empty; null times come first.
+    known begins a conversation. Where several earlier messages say what is quoted,
+    the latest one is meant. A null text is empty; null times come first.
     A repeated row is a message of its own, with the same parent.
     """
     rows = checkpointed(
@@ -113,13 +115,15 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
         )
     )
     described = checkpointed(_described(rows).join(rows.select("row", "id", "sent"), "row"))
-    when = F.struct("sent", "row")
-    quotes = described.select(when.alias("when"), "row", F.explode("quoted").alias("q")).select("when", "row", "q.*")
-    asked = quotes.groupBy("part", "key").agg(F.count("*").alias("asked"))
-    said = described.select(when.alias("when"), F.explode("said").alias("s")).select("when", "s.*")
-    first = checkpointed(said.groupBy("part", "key").agg(F.min("when").alias("first")).join(asked, ["part", "key"]))
-    found = attach(quotes, first, ["part", "key"], size="asked", spread="row").where("first < when")
-    parents = found.groupBy("row").agg(F.min(F.struct("level", "part", F.col("first.row").alias("parent"))).alias("best"))
+    quotes = described.select("row", "sent", F.explode("quoted").alias("q")).select("row", "sent", "q.*")
+    said = described.select("row", "sent", F.explode("said").alias("s")).select("row", "sent", "s.*")
+    passage = F.struct("part", "key").alias("key")
+    # What a message says comes after what it quotes, so that it never answers itself.
+    events = quotes.select(passage, F.col("sent").alias("at"), (F.col("row") * 2).alias("row"), "level", "part").unionByName(
+        said.select(passage, F.col("sent").alias("at"), (F.col("row") * 2 + 1).alias("row"), F.struct("row").alias("full")), allowMissingColumns=True
+    )
+    found = latest_earlier(events).where("full is null and source is not null").withColumn("row", F.shiftright("row", 1))
+    parents = found.groupBy("row").agg(F.min(F.struct("level", "part", F.col("source.row").alias("parent"))).alias("best"))
 
     # Each round doubles how far a message looks up; links go to earlier messages only, so there is no circle.
     # Messages that have reached the top take no further part but as steps for others.

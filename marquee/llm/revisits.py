@@ -44,6 +44,18 @@ def latest_earlier(records: DataFrame) -> DataFrame:
     return found.withColumn("source", F.coalesce("source", "_carried")).drop("_carried", "_range")
 
 
+def _by_lower_name(headers: str) -> Column:
+    """A map of headers by lower-case name; values of names that differ only in case are joined by commas. Null is empty."""
+    entries = F.coalesce(F.map_entries(headers), F.array())
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+
+    def joined(name: Column) -> Column:
+        values = F.array_compact(F.transform(F.filter(entries, lambda e: F.lower(e["key"]) == name), lambda e: e["value"]))
+        return F.when(F.size(values) > 0, F.array_join(F.array_distinct(values), ", "))
+
+    return F.map_from_arrays(names, F.transform(names, joined))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Every archived record with ``outcome``, ``source_id``, merged ``headers`` and ``payload``.
 
@@ -54,8 +66,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response. The last two stay without payload. ETags count before dates. A
     record without URL or time finds nothing.
     """
-    lower = F.transform_keys("headers", lambda k, _: F.lower(k))
-    rows = records.select("record_id", canonical_url(F.col("url")).alias("key"), F.col("captured_at").alias("at"), "kind", F.coalesce(lower, F.create_map().cast("map<string,string>")).alias("headers"), "payload")
+    rows = records.select("record_id", canonical_url(F.col("url")).alias("key"), F.col("captured_at").alias("at"), "kind", _by_lower_name("headers").alias("headers"), "payload")
     rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
     tags = F.struct(F.regexp_replace(F.col("headers")["etag"], "^W/", "").alias("etag"), F.col("headers")["last-modified"].alias("date"))
     narrow = rows.select("row", "key", "at", "kind", tags.alias("tags")).where("key is not null and at is not null")

@@ -39,6 +39,8 @@ def test_revisits_take_the_latest_earlier_response(spark):
         ("e", "http://s.example/p", 5, "revisit", None, None),
         ("f", "http://s.example/q", 6, "revisit", {"etag": "1"}, None),
         ("g", None, 7, "revisit", {}, None),
+        ("h", "http://s.example/r", 8, "response", {"Set-Cookie": "x", "set-cookie": "y", "Etag": "3", "ETag": "3"}, "cookies"),
+        ("i", "http://s.example/r", 9, "revisit", {"etag": "3", "Via": None}, None),
     ]
     table = spark.createDataFrame([(*r[:2], None, *r[3:]) for r in rows], schema).drop("captured_at")
     times = spark.createDataFrame([(r[0], r[2]) for r in rows], "record_id string, s bigint").selectExpr("record_id", "timestamp_seconds(s) captured_at")
@@ -46,7 +48,10 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {k: (r.outcome, r.payload) for k, r in found.items()} == {
         "a": ("full", "old"), "b": ("resolved", "old"), "c": ("full", "new"), "d": ("changed", None),
         "e": ("unchecked", "new"), "f": ("missing", None), "g": ("missing", None),
+        "h": ("full", "cookies"), "i": ("resolved", "cookies"),
     }
+    assert sorted(found["h"].headers["set-cookie"].split(", ")) == ["x", "y"]
+    assert revisits.resolve_revisits(table.join(times, "record_id").limit(0)).count() == 0
     assert found["b"].headers == {"etag": "W/1", "age": "7", "content-length": "3"}
 
 
@@ -76,3 +81,19 @@ def test_a_missing_message_is_skipped(spark):
     ]
     found = quotes.conversations(spark.createDataFrame(rows, "message_id string, text string, sent int")).collect()
     assert {r.message_id: (r.parent_id, r.conversation_id) for r in found} == {"a": (None, "a"), "c": ("a", "a"), "d": ("a", "a"), "e": ("c", "a"), "f": (None, "f")}
+
+
+def test_threads_with_the_same_opening_stay_apart(spark):
+    rows = [
+        ("a1", "Any news?", 1), ("a2", "None yet.\n> Any news?", 2),
+        ("b1", "Any news?", 3), ("b2", "Plenty!\n> Any news?", 4), ("b3", "Good.\n> Plenty!\n> > Any news?", 5),
+        ("c1", "Echo\n> Echo", 6), ("c1", "Echo\n> Echo", 6),
+        ("d1", "Right.\n" + "On a long day " * 40 + "Ann wrote:\n> Good.", 7),
+    ]
+    messages = spark.createDataFrame(rows, "message_id string, text string, sent int")
+    found = quotes.conversations(messages).collect()
+    assert len(found) == len(rows)
+    parent = {r.message_id: r.parent_id for r in found if r.message_id != "c1"}
+    assert parent == {"a1": None, "a2": "a1", "b1": None, "b2": "b1", "b3": "b2", "d1": "b3"}
+    assert {r.message_id: r.text for r in found}["d1"] == "Right."
+    assert quotes.conversations(messages.limit(0)).count() == 0
