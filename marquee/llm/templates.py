@@ -19,8 +19,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from hashlib import blake2b
+from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
@@ -38,7 +39,8 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 CONTAINERS = frozenset(
     "html head title body main article section div nav header footer aside form menu dialog template noscript svg button select textarea iframe table ul ol".split()
 )
-INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup tt u var wbr".split())
+INLINE = frozenset("""a abbr acronym area b bdi bdo big cite code data del dfn em font i img input ins kbd label map mark meter nobr output picture progress q rb rp rt rtc
+    ruby s samp small source span strike strong sub sup time track tt u var wbr""".split())
 #: Elements, and names in their class, id or role, that never hold the main text.
 NOT_TEXT = frozenset("head title nav footer aside form menu dialog template noscript svg button select textarea iframe".split())
 NOT_TEXT_NAMES = frozenset(
@@ -50,22 +52,40 @@ NOT_TEXT_NAMES = frozenset(
 #: Elements around the text, whose names speak of the layout: a body with the class "sidebar" has one.
 AROUND_TEXT = frozenset("html body main article".split())
 
-Block = tuple[tuple[str, ...], str, int]
 
 
-def blocks(page: str, opened: Counter[str] | None = None) -> Iterator[Block]:
-    """The blocks of text of a page: path of containers, text with single spaces, characters inside links.
+class Level(NamedTuple):
+    """An open element: a hash of the path to it, and what its elements and the template say of the text in it."""
 
-    ``opened`` counts how often each path is opened.
+    path: int = 0
+    in_article: bool = False
+    apart: bool = False
+    template: bool = False
+
+
+def _inside(outer: Level, element: str, template: Mapping[int, bool]) -> Level:
+    """The level of ``element`` in ``outer``. An article's own header is text, by its tag or its name."""
+    tag, *names = element.split(".")
+    path = int.from_bytes(blake2b(b"%d/" % outer.path + element.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+    banned = NOT_TEXT_NAMES - {"header"} if outer.in_article else NOT_TEXT_NAMES
+    apart = tag in NOT_TEXT or (tag not in AROUND_TEXT and not banned.isdisjoint(names)) or (tag == "header" and not outer.in_article)
+    return Level(path, outer.in_article or tag in ("article", "main"), outer.apart or apart, template.get(path, outer.template))
+
+
+def blocks(page: str, template: Mapping[int, bool] = {}, opened: Counter[Level] | None = None) -> Iterator[tuple[Level, str, int]]:
+    """The blocks of text of a page: where they are, text with single spaces, characters inside links.
+
+    ``template`` says of a path whether its slot is dropped; ``opened`` counts how often each path is opened.
     """
     path: list[str] = []
+    levels = [Level()]
     text: list[str] = []
     linked = depth = 0
 
     def end() -> Iterator[Block]:
         found = " ".join("".join(text).split())
         if found:
-            yield tuple(path), found, min(linked, len(found))
+            yield levels[-1], found, min(linked, len(found))
 
     for m in _PART.finditer(page):
         raw, closing, tag, attributes, words = m.groups()
@@ -86,40 +106,25 @@ def blocks(page: str, opened: Counter[str] | None = None) -> Iterator[Block]:
             continue
         if closing:
             same = [i for i, element in enumerate(path) if element.partition(".")[0] == tag]
-            del path[same[-1] if same else len(path) :]
+            del path[same[-1] if same else len(path) :], levels[len(path) + 1 :]
         elif not attributes.endswith("/"):
             # Numbers tell pages apart, not templates; dots and slashes separate the parts of a path.
             names = sorted({re.sub(r"\d+", "0", re.sub(r"[./_]", "-", n)) for value in _NAMED.findall(attributes) for n in html.unescape(value).lower().split()})
             path.append(".".join([tag, *names]))
+            levels.append(_inside(levels[-1], path[-1], template))
             if opened is not None:
-                opened["/".join(path)] += 1
+                opened[levels[-1]] += 1
     yield from end()
 
 
-def _named_apart(path: tuple[str, ...]) -> bool:
-    """Whether an element of the path says that it isn't main text; an article's own header is."""
-    inside = False
-    for element in path:
-        tag, *names = element.split(".")
-        named = tag not in AROUND_TEXT and not NOT_TEXT_NAMES.isdisjoint(names)
-        if tag in NOT_TEXT or named or (tag == "header" and not inside):
-            return True
-        inside = inside or tag in ("article", "main")
-    return False
-
-
-def main_text(page: str, template: dict[str, bool]) -> str:
+def main_text(page: str, template: Mapping[int, bool]) -> str:
     """The kept blocks of a page, joined by spaces; ``template`` says of a path whether its slot is dropped.
 
-    If some of them lie in an article or main element, only those count.
+    If most of the text lies in article or main elements, only that counts.
     """
-    kept = []
-    for path, text, _ in blocks(page):
-        known = next((d for i in range(len(path), 0, -1) if (d := template.get("/".join(path[:i]))) is not None), False)
-        if not known and not _named_apart(path):
-            kept.append((any(e.partition(".")[0] in ("article", "main") for e in path), text))
-    best = any(inside for inside, _ in kept)
-    return " ".join(text for inside, text in kept if inside == best)
+    kept = [(at.in_article, text) for at, text, _ in blocks(page, template) if not at.template and not at.apart]
+    weight = sum(len(text) if inside else -len(text) for inside, text in kept)
+    return " ".join(text for inside, text in kept if inside or weight < 0)
 
 
 def host_templates(pages: DataFrame, min_pages: int = 3, share: float = 0.5) -> DataFrame:
@@ -131,15 +136,14 @@ def host_templates(pages: DataFrame, min_pages: int = 3, share: float = 0.5) ->
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["host", "page", "path", "times", "chars", "linked", "words", "content"]
+        names = ["host", "page", "path", "article", "times", "chars", "linked", "words", "content"]
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 found = []
                 for host, page, source in zip(*(c.to_pylist() for c in part.columns)):
                     times, chars, linked, words = Counter(), Counter(), Counter(), {}
                     content = blake2b(digest_size=8)
-                    for path, text, links in blocks(source or "", times):
-                        at = "/".join(path)
+                    for at, text, links in blocks(source or "", opened=times):
                         chars[at] += len(text)
                         linked[at] += links
                         written = text.encode("utf-8", "replace")
@@ -147,13 +151,13 @@ def host_templates(pages: DataFrame, min_pages: int = 3, share: float = 0.5) ->
                         content.update(written + b"\n")
                     # The empty path stands for the page itself.
                     if words:
-                        times[""] = 1
+                        times[Level()] = 1
                     whole = int.from_bytes(content.digest(), "big", signed=True)
-                    found += [(host, page, t, n, chars[t], linked[t], words.get(t, 0), whole) for t, n in times.items()]
+                    found += [(host, page, t.path, t.in_article, n, chars[t], linked[t], words.get(t, 0), whole) for t, n in times.items()]
                 if found:
                     yield pa.record_batch([pa.array(c) for c in zip(*found)], names=names)
 
-    schema = "host string, page bigint, path string, times bigint, chars bigint, linked bigint, words bigint, content bigint"
+    schema = "host string, page bigint, path bigint, article boolean, times bigint, chars bigint, linked bigint, words bigint, content bigint"
     found = pages.select("host", "page", "html").mapInArrow(tokens, schema)
     every = found.groupBy("host", "path").agg(
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
@@ -161,18 +165,18 @@ def host_templates(pages: DataFrame, min_pages: int = 3, share: float = 0.5) ->
         F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"),
         (F.min("words") == F.max("words")).alias("same"),
+        F.max("article").alias("article"),
         F.count_distinct("content").alias("different"),
     )
     every = checkpointed(every)
-    token, hosts = every.where("path != ''"), every.where("path = ''").select("host", F.col("different").alias("_all"))
+    token, hosts = every.where("path != 0"), every.where("path = 0").select("host", F.col("different").alias("_all"))
     classes = token.groupBy("host", "vector").agg(F.count("*").alias("tokens"))
     valid = token.join(classes, ["host", "vector"]).where((F.col("tokens") > 1) & (F.col("on") >= min_pages)).join(hosts, "host")
     common = (F.col("different") >= min_pages) & (F.col("different") >= share * F.col("_all"))
     links = 2 * F.col("linked") > F.col("chars")
     # Texts that never change say nothing where all pages are copies of one.
-    slots = valid.where("chars > 0").groupBy("host").agg(F.max("on").alias("pages"), (~F.every("same")).alias("varied"), F.collect_list(F.struct("path", (F.col("same") & common).alias("same"), links.alias("links"))).alias("found"))
-    article = r"(^|/)(article|main)([./]|$)"
-    dropped = F.transform("found", lambda s: F.struct(s["path"], ~s["path"].rlike(article) & (s["links"] | (s["same"] & F.col("varied")))))
+    slots = valid.where("chars > 0").groupBy("host").agg(F.max("on").alias("pages"), (~F.every("same")).alias("varied"), F.collect_list(F.struct("path", "article", (F.col("same") & common).alias("same"), links.alias("links"))).alias("found"))
+    dropped = F.transform("found", lambda s: F.struct(s["path"], ~s["article"] & (s["links"] | (s["same"] & F.col("varied")))))
     return slots.select("host", F.map_from_entries(dropped).alias("slots"), "pages")
 
 

@@ -1,5 +1,7 @@
 """Web pages, archived records and quoted mails. All of them are made up for the tests."""
 
+import time
+
 from marquee.llm import quotes, revisits, templates
 
 PAGE = """<html><head><title>T</title></head><body><div class="x1">Our shop since 1999</div><nav><a href="/">Home</a></nav>
@@ -21,6 +23,23 @@ def test_names_of_the_layout_leave_the_text(spark):
     assert [r.text for r in found] == ["A story"] * len(around)
 
 
+def test_inline_elements_headers_and_teasers():
+    pages = {
+        "<p>Seen on <time>Monday</time>, by <label>Ann</label><img src=x>.": "Seen on Monday, by Ann.",
+        '<article><div class="header"><h1>Title</h1></div><p>Story</article>': "Title Story",
+        '<div class="header"><h1>Shop</h1></div><p>Story': "Story",
+        "<div><p>" + "A long story. " * 9 + "</div><article>teaser</article>": ("A long story. " * 9) + "teaser",
+        "<article>" + "A long story. " * 9 + "</article><div>offer</div>": ("A long story. " * 9).strip(),
+    }
+    assert {page: templates.main_text(page, {}) for page in pages} == pages
+
+
+def test_unclosed_elements_take_linear_time():
+    began = time.process_time()
+    assert templates.main_text("<div>word " * 5000, {}) == " ".join(["word"] * 5000)
+    assert time.process_time() - began < 1
+
+
 def test_copies_of_an_article_are_no_template(spark):
     page = '<body><div class="top">Our shop</div><div class="{0}a"><div class="{0}b"><p>{1}</div></div></body>'
     rows = [(i, f"http://shop.example/{i}", page.format("", f"Story {i}")) for i in range(8)]
