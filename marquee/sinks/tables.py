@@ -73,6 +73,12 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written under its own ``new_workspace``."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 class VersionedTable:
     """A table stored as numbered, write-once versions under ``root``."""
 
