@@ -28,6 +28,14 @@ def numbered(df: DataFrame, row_col: str = "_row") -> DataFrame:
     return checkpointed(df.withColumn(row_col, F.monotonically_increasing_id()))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str, spread: str, heavy: int = 1024) -> DataFrame:
     """Left-join ``table`` (one row per ``keys``) to ``rows`` when a few keys may hold most rows.
 

@@ -18,7 +18,7 @@ repeated rows with the same identifier exactly one stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common import WHITE_SPACE, attach, checkpointed
@@ -68,11 +68,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    name = F.coalesce(F.col(id_col).cast("string"), F.lit("null"))
+    """The rows of ``docs`` that stay, with all their columns, whatever these are called.
+
+    Of repeated rows with one identifier and text, any one stays; each partition
+    first drops its own repeats, so many of them never meet in one task.
+    """
+    name = F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit(""))
     stay = exact_duplicates(docs, id_col, text_col).where("kept").select(name.alias("_name"), F.unhex("text_sha256").alias("_sha"))
-    rows = with_digests(docs, text_col).withColumn("_name", name)
-    # Repeated rows share identifier and text; the join has already brought them together.
-    once = Window.partitionBy("_name", "_sha").orderBy("_name")
-    found = rows.join(stay, ["_name", "_sha"], "left_semi").withColumn("_n", F.row_number().over(once))
-    return found.where("_n = 1").select(*docs.columns)
+    rows = with_digests(docs.select(F.struct("*").alias("doc"), name.alias("_name"), F.col(text_col).alias("_text")), "_text")
+    once = rows.groupBy("_name", "_sha").agg(F.first("doc").alias("doc"))
+    return once.join(stay, ["_name", "_sha"], "left_semi").select("doc.*")

@@ -111,14 +111,19 @@ def edit_study(docs: DataFrame, ranges: int | None = None, id_col: str = "doc_id
     after the last comes the first) in place of its own last quarter. Texts move
     once, into ranges of identifiers; the first document of each range also goes
     to the end of the range before. Of repeated identifiers the order is by
-    text; null identifiers come last. A single document is followed by itself.
+    text. Null identifiers come last, by a hash of the text, in ranges of their
+    own. A single document is followed by itself.
     """
     spark = docs.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    last = (1 << 63) - 1
-    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(last)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0] or []
-    rows = rows.withColumn("range", range_of(F.col("id"), sorted(set(cuts))))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    even = [i / ranges for i in range(1, ranges)] or [0.5]
+    cuts, nameless, all_rows = rows.agg(F.percentile_approx("doc", even, 10 * ranges), F.count_if(F.col("doc").isNull()), F.count("*")).first()
+    cuts = sorted(set(cuts or []))
+    # Hashes keep 48 bits, so that equal parts of them are ranges too.
+    key, more = F.shiftrightunsigned(F.xxhash64("text"), 16), -(-ranges * nameless // max(all_rows, 1))
+    nameless_range = F.lit(len(cuts) + 1) + F.shiftright(key * more, 48)
+    rows = rows.withColumns({"id": F.coalesce("doc", key), "range": F.when(F.col("doc").isNull(), nameless_range).otherwise(range_of(F.col("doc"), cuts)).cast("int")})
     firsts = sorted(rows.groupBy("range").agg(F.min("id")).collect())
     if not firsts:
         return spark.createDataFrame([], STUDY)
@@ -130,8 +135,8 @@ def edit_study(docs: DataFrame, ranges: int | None = None, id_col: str = "doc_id
     own = F.struct(F.col("range"), F.lit(False).alias("guest"))
     guest = F.struct(F.element_at(F.lit(before), at).alias("range"), F.lit(True).alias("guest"))
     places = F.when(F.col("id") == F.element_at(F.lit(first), at), F.array(own, guest)).otherwise(F.array(own))
-    placed = rows.select("id", "text", F.explode(places).alias("to")).select("to.range", "to.guest", "id", "text")
-    ordered = placed.repartition(ranges, "range").sortWithinPartitions("range", "guest", "id", "text")
+    placed = rows.select("doc", "id", "text", F.explode(places).alias("to")).select("to.range", "to.guest", "id", "text", "doc")
+    ordered = placed.repartitionById(len(before), F.col("range")).sortWithinPartitions("range", "guest", "id", "text")
 
     names = [c.split()[0] for c in STUDY.split(",")]
 
@@ -140,11 +145,11 @@ def edit_study(docs: DataFrame, ranges: int | None = None, id_col: str = "doc_id
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 found = []
-                for range_, is_guest, id_, text in zip(*(c.to_pylist() for c in part.columns)):
+                for _, is_guest, _, text, doc_id in zip(*(c.to_pylist() for c in part.columns)):
                     print_ = None if is_guest and held is None else fingerprint(text)
                     if held:
                         found.append(_edit(*held, text, print_))
-                    held = None if is_guest else (None if id_ == last else id_, text, print_)
+                    held = None if is_guest else (doc_id, text, print_)
                 if found:
                     yield pa.record_batch([pa.array(c) for c in zip(*found)], names=names)
 

@@ -117,17 +117,18 @@ def mix(
     return rows.select(*key, F.col("_id").alias(id_col), "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with all its columns, whatever these are called.
 
     Where the mix cuts a document, its last copy has only the first words.
     Every row has a decision of its own, also where identifiers are null or repeated.
     """
-    rows = numbered(docs)
-    taken = mix(rows, id_col=id_col, text_col=text_col, row_col="_row", **options).where("taken > 0")
+    rows = numbered(docs.select(F.struct("*").alias("doc")))
+    narrow = rows.select("_row", *(F.col("doc")[c].alias(c) for c in dict.fromkeys((id_col, text_col, source_col))))
+    taken = mix(narrow, id_col=id_col, text_col=text_col, source_col=source_col, row_col="_row", **options).where("taken > 0")
     rows = rows.join(taken.select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken")), "_row")
     copies = F.sequence(F.lit(0), (F.ceil(F.col("_taken") / F.col("_size")) - 1).cast("int"))
     rows = rows.withColumn("_copy", F.explode(copies)).withColumn("_left", (F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int"))
-    words = F.regexp_extract_all(text_col, F.lit(f"({WHITE_SPACE[:-1]}*{WORD})"), F.lit(1))
-    text = F.when(F.col("_left") < F.col("_size"), F.array_join(F.slice(words, 1, F.col("_left")), "")).otherwise(F.col(text_col))
-    return rows.withColumn(text_col, text).select(*docs.columns)
+    words = F.regexp_extract_all(F.col("doc")[text_col], F.lit(f"({WHITE_SPACE[:-1]}*{WORD})"), F.lit(1))
+    text = F.when(F.col("_left") < F.col("_size"), F.array_join(F.slice(words, 1, F.col("_left")), "")).otherwise(F.col("doc")[text_col])
+    return rows.select(*((text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))

@@ -190,3 +190,38 @@ def test_toxicity_catches_unseen_spellings(spark):
     odd = toxicity.with_scores(spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string"), model).collect()
     assert odd[0].score == odd[1].score and 0 <= odd[0].score <= 1
     assert toxicity.with_scores(table, toxicity.fit(table.limit(0), table.limit(0))).where("score > 0.5").isEmpty()
+
+
+def test_documents_without_an_identifier_follow_the_others(spark):
+    rows = [(i, f"text number {i} of the table") for i in range(20)] + [(None, f"nameless text {i}") for i in range(30)]
+    found = fingerprints.edit_study(spark.createDataFrame(rows, "doc_id bigint, text string"), ranges=4).collect()
+    assert len(found) == 50 and sum(r.doc_id is None for r in found) == 30
+    of = [t for _, t in rows]
+    digests = {hashlib.sha256((a[: len(a) - len(a) // 4] + b[: len(a) // 4]).encode()).hexdigest() for a in of for b in of}
+    assert {r.edited_sha256 for r in found} <= digests
+
+
+def test_stages_keep_columns_named_like_their_helpers(spark):
+    names = "_name _sha _check _length _row _size _taken _copy _left toxicity doc first".split()
+    rows = [(i, f"{w} " * 9 + f"and {w}", "web", *(f"{n}{i}" for n in names)) for i, w in enumerate([*WORDS, WORDS[0]])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for stage, stay in [(corpus_pipeline.drop_copies, 20), (corpus_pipeline.drop_near_copies, 20), (corpus_pipeline.mix_sources, 21)]:
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns
+        # The mix may cut a text.
+        found = sorted((r.doc_id, *r[2:]) for r in left.collect())
+        assert found == [(r[0], *r[2:]) for r in rows[:stay]]
+
+
+def test_the_whole_pipeline_packs_what_stays(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"{w}{rng.integers(1000)}" for w in rng.choice(WORDS, 60)) for _ in range(40)]
+    rows = [(i if i % 5 else None, t) for i, t in enumerate(texts)]
+    rows += [(7, texts[7]), (100, texts[8]), (101, texts[9] + " end"), (7, "another text with this number"), (102, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id bigint, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 0) for i in range(40)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    whole = sorted(r.doc_id if r.doc_id is not None else -1 for r in packed)
+    # Copies and the near copy go; texts without words are in no mix.
+    assert whole == sorted([i if i % 5 else -1 for i in range(40)] + [7])
