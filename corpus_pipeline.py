@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import exact_dedup, mixing, near_dedup, packing, toxicity
-from marquee.llm.common import numbered
-from marquee.sinks.tables import new_workspace
+from marquee.llm.common import numbered, unused_name
+from marquee.sinks.tables import new_workspace, remove_own_folder
 
 #: A document with at least this toxicity score is left out.
 TOXIC = 0.7
@@ -21,7 +21,8 @@ TOXIC = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit(docs, labels.where(~toxicity.held_out()))
-    return toxicity.with_scores(docs, model, score_col="_toxic").where(F.col("_toxic") < TOXIC).drop("_toxic")
+    score = unused_name(docs, "toxicity")
+    return toxicity.with_scores(docs, model, score_col=score).where(F.col(score) < TOXIC).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,11 +31,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group stays: the one with the smallest identifier, null last."""
-    rows = numbered(docs)
-    groups = near_dedup.near_duplicates(rows, shingle_words=5, percent=80, id_col="_row").select("_row", "component_id")
-    first = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row").alias("first")
+    rows = numbered(docs.select(F.struct("*").alias("doc")))
+    groups = near_dedup.near_duplicates(rows.select("_row", "doc.text"), shingle_words=5, percent=80, id_col="_row").select("_row", "component_id")
+    first = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc.text"), "_row").alias("first")
     stay = groups.join(rows.select("_row", first), "_row").groupBy("component_id").agg(F.min("first").alias("first"))
-    return rows.join(stay.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(stay.select("first._row"), "_row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir`` and return the last one's result."""
+    """Apply all stages to the documents of ``sf_dir`` and return the last one's result.
+
+    A stage's documents are removed once the next stage has written its own.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = new_workspace(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_own_folder(spark, f"{folder}/{number - 1}")
     return docs
