@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.ids import packed_id, unpacked_id
 from marquee.sources.catalog import Catalog
 
 
@@ -34,3 +35,15 @@ def link_counts(cat: Catalog) -> DataFrame:
     return all_links(cat).groupBy("link_type", "film_work_id", "other_id", "role").agg(
         F.count("*").alias("n_rows")
     )
+
+
+def edited_links(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct links that only one of two link tables has; nulls are equal."""
+    names = before.columns
+
+    def side(links: DataFrame, number: int) -> DataFrame:
+        return links.select(*(packed_id(c).alias(c) if c.endswith("_id") else c for c in names), F.lit(number).alias("_side"))
+
+    both = side(before, 0).unionByName(side(after, 1))
+    sides = both.groupBy(*names).agg(F.min("_side").alias("_low"), F.max("_side").alias("_high")).where("_low = _high")
+    return sides.select(*(unpacked_id(F.col(c)).alias(c) if c.endswith("_id") else c for c in names))

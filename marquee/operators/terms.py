@@ -55,10 +55,17 @@ def term_rows(docs: DataFrame, collection: str, revised: bool = False) -> DataFr
     return analyzed(toks, revised=revised).select("id", "field", "element", F.col("position").cast("int").alias("position"), "term")
 
 
+def dealt_by_document(rows: DataFrame, document: list[str]) -> DataFrame:
+    """The same ``rows``, those of a document in one task: its id is shuffled once and not with every term."""
+    others = [c for c in rows.columns if c not in document]
+    gathered = rows.groupBy(*document).agg(F.collect_list(F.struct(*others)).alias("_rows"))
+    return gathered.select(*document, F.explode("_rows").alias("_row")).select(*document, *(F.col(f"_row.{c}").alias(c) for c in others))
+
+
 def term_table(docs: DataFrame, collection: str) -> DataFrame:
     """``id, field, term, freq``: occurrences of each term per document field (summed over list elements)."""
     return (
-        term_rows(docs, collection)
+        dealt_by_document(term_rows(docs, collection).select("id", "field", "term"), ["id"])
         .groupBy("id", "field", "term")
         .agg(F.count("*").cast("int").alias("freq"))
     )

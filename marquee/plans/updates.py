@@ -6,18 +6,21 @@ filled from the first read when it is empty.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import fields, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.builds import part_for
+from marquee.operators.caching import few_to_all
 from marquee.operators.collections import BUILT_IN, GENRES, PERSONS, Collection
 from marquee.operators.differences import added_up, changed_rows
 from marquee.operators.export import as_index_rows
+from marquee.operators.links import edited_links
 from marquee.operators.lists import DOC, ENTRY, entry_counts, list_changes, named_entities, visibility, with_changed_lists
-from marquee.operators.terms import term_table
+from marquee.operators.terms import dealt_by_document, term_rows, term_table
 from marquee.schemas import TEXT_FIELDS
 from marquee.sinks.store import SyncStore
 from marquee.sinks.tables import VersionedTable, new_workspace
@@ -49,8 +52,8 @@ def source_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _changes(first: Catalog, later: Catalog) -> Catalog:
     """The changed rows of every table."""
-    keys = {"films": ["id"], "persons": ["id"], "genres": ["id"], "credit_links": later.credit_links.columns, "genre_links": later.genre_links.columns}
-    return Catalog(**{table: changed_rows(getattr(first, table), getattr(later, table), key) for table, key in keys.items()})
+    entities = {table: changed_rows(getattr(first, table), getattr(later, table), ["id"]) for table in ("films", "persons", "genres")}
+    return Catalog(**entities, **{table: edited_links(getattr(first, table), getattr(later, table)) for table in ("credit_links", "genre_links")})
 
 
 def _stored(store: SyncStore, collection: Collection) -> DataFrame:
@@ -130,23 +133,25 @@ def term_table_update(spark: SparkSession, base_dir: str, store_dir: str | None
         terms.write(_union(loaded))
         counts.write(_document_counts(terms.read().withColumn("before", F.lit(0)).withColumnRenamed("freq", "after")))
 
-    changed = _changes(first, later)
+    edited = {f.name: getattr(_changes(first, later), f.name).persist() for f in fields(Catalog) if f.name != "hot"}
+    changed = Catalog(**{table: few_to_all(rows) for table, rows in edited.items()})
     links = {t: getattr(first, t).unionByName(getattr(later, t)) for t in ("credit_links", "genre_links")}
-    current = added_up(terms.read_all(), TERM)
     found, rebuilt = [], []
     for collection in BUILT_IN.values():
         ids = collection.touched(replace(later, hot={}, **links), changed).persist()
-        docs = collection.documents(collection.restrict(later, ids)).where("valid").select(*collection.schema.names)
-        held = _stored(store, collection).join(ids, "id", "left_semi")
+        docs = collection.documents(part_for(later, collection, ids)).where("valid").select(*collection.schema.names).persist()
         texts = F.xxhash64(*sorted({field.split(".")[0] for field in TEXT_FIELDS[collection.name]}))
-        both = held.select("id", texts.alias("old")).join(docs.select("id", texts.alias("new")), "id", "full_outer")
+        held = _stored(store, collection).select("id", texts.alias("old")).join(few_to_all(ids), "id", "left_semi")
+        both = held.join(docs.select("id", texts.alias("new")), "id", "full_outer")
         other = both.where("not old <=> new").select("id").persist()
-        old = current.where(F.col("index_name") == collection.name).join(other.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-        new = _term_rows(docs.join(other, "id", "left_semi"), collection)
-        found.append(old.select(*TERM, F.col("freq").alias("before"), F.lit(0).alias("after")))
-        found.append(new.select(*TERM, F.lit(0).alias("before"), F.col("freq").alias("after")))
+        few = few_to_all(other)
+        old = terms.read_all().where(F.col("index_name") == collection.name).join(few.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        new = term_rows(docs.join(few, "id", "left_semi"), collection.name)
+        # Stored differences and single occurrences are added up together, in one shuffle.
+        found.append(old.select(*TERM, F.col("freq").alias("before"), F.lit(0).cast("bigint").alias("after")))
+        found.append(new.select(F.lit(collection.name).alias("index_name"), F.col("id").alias("doc_id"), "field", "term", F.lit(0).cast("bigint").alias("before"), F.lit(1).cast("bigint").alias("after")))
         rebuilt.append((collection, ids, docs, other))
-    changes = _union(found).groupBy(*TERM).agg(F.sum("before").alias("before"), F.sum("after").alias("after")).where("before != after")
+    changes = dealt_by_document(_union(found), TERM[:2]).groupBy(*TERM).agg(F.sum("before").alias("before"), F.sum("after").alias("after")).where("before != after")
     log = VersionedTable(spark, f"{store.root}/term_changes")
     log.write(changes)
     changes = log.read()
@@ -155,8 +160,10 @@ def term_table_update(spark: SparkSession, base_dir: str, store_dir: str | None
     for collection, ids, docs, other in rebuilt:
         gone = ids.join(docs, "id", "left_anti").select(F.col("id").alias("doc_id"))
         _put(store, collection, docs, gone)
-        ids.unpersist()
-        other.unpersist()
+        for kept in (ids, docs, other):
+            kept.unpersist()
+    for rows in edited.values():
+        rows.unpersist()
     return changes.select(*TERM, F.col("before").cast("int").alias("freq_before"), F.col("after").cast("int").alias("freq_after"))
 
 
