@@ -27,6 +27,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.functions.ids import norm_id
-from marquee.operators.builds import build, selected_ids
+from marquee.operators.builds import build, first_load_part
 from marquee.operators.caching import persist_adaptive
 from marquee.operators.collections import BUILT_IN, Collection
 from marquee.sinks.store import SyncStore
-from marquee.sinks.tables import is_file, list_names, new_workspace, path_exists
+from marquee.sinks.tables import COMPRESSION, is_file, list_names, new_workspace, path_exists
 from marquee.sources.catalog import Catalog, catalog_from_frames, table_path
 
 SOURCES = ["film_work", "person", "genre", "person_film_work", "genre_film_work"]
@@ -123,12 +124,13 @@ class StreamingCatalogSync:
         schema = T.StructType([*base.fields, T.StructField("_snapshot", T.IntegerType()), T.StructField("_epoch", T.LongType())])
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def landed(self, name: str) -> DataFrame:
-        """Landed rows of a source; of an entity's versions only the latest."""
+    def landed(self, name: str, before: int | None = None) -> DataFrame:
+        """Landed rows of a source, or those of the batches ``before`` one; of an entity's versions only the latest."""
         schema = schemas.SOURCE_SCHEMAS[name]
         rows = self._landed_rows(name)
         if rows is None:
             return self.spark.createDataFrame([], schema)
+        rows = rows if before is None else rows.where(F.col("_epoch") < before)
         if name in ENTITY_SOURCES:
             rows = latest_versions(rows)
         return rows.select(*schema.fieldNames())
@@ -151,7 +153,7 @@ class StreamingCatalogSync:
             else:
                 folded = rows.groupBy(*schema.fieldNames()).agg(*(F.max(c).alias(c) for c in ("_snapshot", "_epoch")))
             target = f"{self.landing_path(name)}/base={epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-            folded.write.mode("errorifexists").parquet(target)
+            folded.write.mode("errorifexists").option("compression", COMPRESSION).parquet(target)
 
     def catalog(self) -> Catalog:
         return catalog_from_frames(*[self.landed(n) for n in SOURCES])
@@ -164,23 +166,32 @@ class StreamingCatalogSync:
                 new[name] = rows
                 continue
             folder = f"{self.landing_path(name)}/batch={epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-            rows.write.mode("errorifexists").parquet(folder)
+            rows.write.mode("errorifexists").option("compression", COMPRESSION).parquet(folder)
             new[name] = self.spark.read.parquet(folder)
         cat = self.catalog()
+        # The latest versions are found once for all collections.
+        kept = {table: persist_adaptive(getattr(cat, table)) for table in ("films", "persons", "genres")}
+        cat = replace(cat, **kept)
         fresh = catalog_from_frames(*[new[n].drop("_epoch", "_snapshot") for n in SOURCES])
+        # A new link names its document itself. Edited entities are followed over the links that were there before.
+        earlier = catalog_from_frames(*[self.landed(n, before=epoch_id) for n in SOURCES])
         for collection in BUILT_IN.values():
-            self._rebuild(cat, collection, collection.touched(cat, fresh), epoch_id)
+            self._rebuild(cat, collection, collection.touched(earlier, fresh), epoch_id)
+        for table in kept.values():
+            table.unpersist()
         self.compact_landing(epoch_id, self.max_landing_folders)
 
     def _rebuild(self, cat: Catalog, collection: Collection, ids: DataFrame, epoch_id: int) -> None:
         ids, name = persist_adaptive(ids), collection.name
-        b = build(cat, collection, selected_ids(collection.restrict(cat, ids), collection))
+        part, unreached = first_load_part(cat, collection, ids)
+        b = build(part, collection)
         new_rows = b.index_rows().withColumn("written_by", F.lit(f"batch-{epoch_id}"))
         gone = ids.select(F.col("id").alias("doc_id")).join(new_rows.select("doc_id"), "doc_id", "left_anti")
         self.store.index_table(name).upsert(new_rows, delete_ids=gone, index_name=name)
         self.store.index_table(name).compact_if_needed()
         self.store.quarantine(name, ids, b.rejected.withColumn("written_by", F.lit(f"batch-{epoch_id}")))
         b.release()
+        unreached.unpersist()
         ids.unpersist()
 
     def index(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.terms import term_table
 from marquee.schemas import DOCUMENT_SCHEMAS
+from marquee.streaming.sync import StreamingCatalogSync
 from tests.builder import uid
 
 
@@ -20,3 +21,13 @@ def test_terms_are_dealt_out_by_document(spark):
     terms = term_table(docs, "genres")
     assert [re.sub(r"#\d+", "", keys) for keys in shuffles(terms)] == ["id"]
     assert {(r.id, r.field, r.freq) for r in terms.where("term like 'harb%'").collect()} == {(uid(1), "name", 2), (uid(2), "name", 1)}
+
+
+def test_only_links_of_earlier_batches_are_followed(spark, tmp_path):
+    sync = StreamingCatalogSync(spark, str(tmp_path))
+    for epoch in (0, 1):
+        links = spark.createDataFrame([(uid(epoch), uid(9))], "film_work_id string, genre_id string")
+        rows = links.withColumns({"_snapshot": F.lit(0), "_epoch": F.lit(epoch).cast("long")})
+        rows.write.parquet(f"{sync.landing_path('genre_film_work')}/batch={epoch:012d}-a")
+    assert sync.landed("genre_film_work").count() == 2
+    assert [r.film_work_id for r in sync.landed("genre_film_work", before=1).collect()] == [uid(0)]
