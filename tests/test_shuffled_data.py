@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from marquee.functions.ids import packed_id, unpacked_id
 from marquee.operators.terms import term_table
 from marquee.schemas import DOCUMENT_SCHEMAS
 from marquee.streaming.sync import StreamingCatalogSync
@@ -31,3 +32,11 @@ def test_only_links_of_earlier_batches_are_followed(spark, tmp_path):
         rows.write.parquet(f"{sync.landing_path('genre_film_work')}/batch={epoch:012d}-a")
     assert sync.landed("genre_film_work").count() == 2
     assert [r.film_work_id for r in sync.landed("genre_film_work", before=1).collect()] == [uid(0)]
+
+
+def test_packed_ids_are_small_and_come_back_unchanged(spark):
+    ids = [uid(77), "0123456789abcdef", "", "é-1", uid(5).upper(), None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", packed_id("id"))
+    rows = df.withColumn("back", unpacked_id(F.col("packed"))).collect()
+    assert [r.back for r in rows] == ids and len(rows[0].packed) == 16
+    assert len({bytes(r.packed) for r in rows if r.packed is not None}) == len(ids) - 1
