@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marquee.functions.ids import packed_id, unpacked_id
 from marquee.operators.terms import term_table
 from marquee.schemas import DOCUMENT_SCHEMAS
+from marquee.sinks.keyed import KeyedTable
 from marquee.streaming.sync import StreamingCatalogSync
 from tests.builder import uid
 
@@ -40,3 +41,12 @@ def test_packed_ids_are_small_and_come_back_unchanged(spark):
     rows = df.withColumn("back", unpacked_id(F.col("packed"))).collect()
     assert [r.back for r in rows] == ids and len(rows[0].packed) == 16
     assert len({bytes(r.packed) for r in rows if r.packed is not None}) == len(ids) - 1
+
+
+def test_commits_merge_what_is_asked_of_a_document_and_not_its_text(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path))
+    rows = spark.createDataFrame([("movies", "a", "xx", "w"), ("movies", "b", "yyy", "w")], "index_name string, doc_id string, document string, written_by string")
+    table.replace_all(rows)
+    table.upsert(rows.where("doc_id = 'a'").withColumn("document", F.lit("zzzz")), rows.where("doc_id = 'b'").select("doc_id"), "movies")
+    found = table.read(document=F.length("document"))
+    assert [(r.doc_id, r.document) for r in found.collect()] == [("a", 4)]
