@@ -5,9 +5,12 @@ import re
 from pyspark.sql import functions as F
 
 from marquee.functions.ids import packed_id, unpacked_id
+from marquee.operators.builds import part_for
+from marquee.operators.collections import MOVIES
 from marquee.operators.terms import term_table
 from marquee.schemas import DOCUMENT_SCHEMAS
 from marquee.sinks.keyed import KeyedTable
+from marquee.sources.catalog import read_catalog
 from marquee.streaming.sync import StreamingCatalogSync
 from tests.builder import uid
 
@@ -50,3 +53,13 @@ def test_commits_merge_what_is_asked_of_a_document_and_not_its_text(spark, tmp_p
     table.upsert(rows.where("doc_id = 'a'").withColumn("document", F.lit("zzzz")), rows.where("doc_id = 'b'").select("doc_id"), "movies")
     found = table.read(document=F.length("document"))
     assert [(r.doc_id, r.document) for r in found.collect()] == [("a", 4)]
+
+
+def test_links_stay_whole_when_most_documents_are_rebuilt(spark, sf0001):
+    cat = read_catalog(spark, sf0001)
+    every = cat.films.select("id").distinct().persist()
+    few = every.limit(3).persist()
+    assert part_for(cat, MOVIES, every).credit_links is cat.credit_links
+    assert part_for(cat, MOVIES, few).credit_links.select("film_id").distinct().count() <= 3
+    every.unpersist()
+    few.unpersist()
