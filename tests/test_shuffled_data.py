@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.ids import packed_id, unpacked_id
 from marquee.operators.builds import part_for
+from marquee.operators.caching import FEW_IDS_SETTING, few_to_all
 from marquee.operators.collections import MOVIES
 from marquee.operators.terms import term_table
 from marquee.schemas import DOCUMENT_SCHEMAS
@@ -63,3 +64,20 @@ def test_links_stay_whole_when_most_documents_are_rebuilt(spark, sf0001):
     assert part_for(cat, MOVIES, few).credit_links.select("film_id").distinct().count() <= 3
     every.unpersist()
     few.unpersist()
+
+
+def test_few_ids_go_to_the_large_table(spark):
+    ids = spark.range(3).persist()
+    large = spark.range(100).withColumn("v", F.lit(1))
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold", FEW_IDS_SETTING)}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        near = large.join(few_to_all(ids), "id", "left_semi")
+        assert not shuffles(near) and near.count() == 3
+        spark.conf.set(FEW_IDS_SETTING, "2")
+        far = large.join(few_to_all(ids), "id", "left_semi")
+        assert shuffles(far) and far.count() == 3
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+        ids.unpersist()
