@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.collections import BUILT_IN
-from marquee.operators.export import canonical_document
+from marquee.operators.export import document_digest
 from marquee.plans.index import built_rows
 from marquee.schemas import DOCUMENT_SCHEMAS
 from marquee.sinks.bulk import bulk_rows, write_bulk_files
@@ -31,10 +31,10 @@ def live_index_repair(spark: SparkSession, base_dir: str, store_dir: str | None
     store = SyncStore(spark, store_dir or new_workspace(spark, "index-repair"), initial_log=read_index_log(spark, base_dir))
     for name in BUILT_IN:
         store.ensure_index(name)
-    indexed = reduce(DataFrame.unionByName, [store.index_table(name).read().select(*KEY, "document") for name in BUILT_IN])
-    text = canonical_document(F.col("document"), F.col("index_name"))
-    old = indexed.select(*KEY, text.alias("_old"), F.lit(True).alias("_indexed"))
-    both = old.join(built_rows(read_catalog(spark, base_dir, snapshot)).select(*KEY, "document", text.alias("_new")), KEY, "full_outer")
+    digest = document_digest(F.col("document"), F.col("index_name"))
+    indexed = reduce(DataFrame.unionByName, [store.index_table(name).read(document=digest) for name in BUILT_IN])
+    old = indexed.select(*KEY, F.col("document").alias("_old"), F.lit(True).alias("_indexed"))
+    both = old.join(built_rows(read_catalog(spark, base_dir, snapshot)).select(*KEY, "document", digest.alias("_new")), KEY, "full_outer")
     action = (
         F.when(F.col("_indexed").isNull(), "create")
         .when(F.col("document").isNull(), "delete")

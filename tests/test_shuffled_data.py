@@ -8,6 +8,7 @@ from marquee.functions.ids import packed_id, unpacked_id
 from marquee.operators.builds import part_for
 from marquee.operators.caching import FEW_IDS_SETTING, few_to_all
 from marquee.operators.collections import MOVIES
+from marquee.operators.export import document_digest
 from marquee.operators.terms import term_table
 from marquee.schemas import DOCUMENT_SCHEMAS
 from marquee.sinks.keyed import KeyedTable
@@ -81,3 +82,10 @@ def test_few_ids_go_to_the_large_table(spark):
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
         ids.unpersist()
+
+
+def test_digests_compare_like_documents(spark):
+    texts = ['{"id": "a", "name": "n"}', '{"name":"n","id":"a"}', '{"id": "a", "name": null}', None]
+    df = spark.createDataFrame([(t,) for t in texts], "d string").select(document_digest(F.col("d"), F.lit("genres")).alias("d"))
+    one, same, other, none = (r.d for r in df.collect())
+    assert one == same != other and none is None and len(one) == 32
